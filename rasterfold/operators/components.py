@@ -51,9 +51,10 @@ def _large_star(e: DataFrame) -> DataFrame:
     w = Window.partitionBy("u")
     m = sym.withColumn("m", F.least(F.col("u"), F.min("v").over(w)))
     out = m.where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
+    # No distinct here: repeated edges do not change the small-star step, which dedupes.
     return out.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where(
         F.col("a") != F.col("b")
-    ).distinct()
+    )
 
 
 def _small_star(e: DataFrame) -> DataFrame:

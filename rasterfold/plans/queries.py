@@ -124,7 +124,9 @@ def stream_scene_arrivals(spark: SparkSession, root: str) -> DataFrame:
     from rasterfold.streaming import arrivals
 
     t = _open(spark, root)
-    return arrivals.arrivals_from_stream(spark, t.path("scene_files"), _valid(t), session.new_run_dir(spark, "arrivals"))
+    return arrivals.arrivals_from_stream(
+        spark, t.path("scene_files"), _valid(t), session.new_run_dir(spark, "arrivals"), base_path=root
+    )
 
 
 # --- grid and resampling -----------------------------------------------------------

@@ -53,8 +53,13 @@ class FirstListing:
         ).parquet(f"{self.root}/manifest/batch={batch_id}")
 
 
-def run_listing_stream(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None) -> FirstListing:
+def run_listing_stream(
+    spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None, base_path: str | None = None
+) -> FirstListing:
+    """Merge every listing file available under `source` (a folder or glob) into first listing times."""
     reader = spark.readStream.schema(SCENE_FILES)
+    if base_path:
+        reader = reader.option("basePath", base_path)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     handler = FirstListing(spark, root)
@@ -75,6 +80,8 @@ def day_summary(first: DataFrame, valid: DataFrame, late_hours: float = 72.0) ->
     return sc.arrivals(listing, valid, late_hours)
 
 
-def arrivals_from_stream(spark: SparkSession, source: str, valid: DataFrame, root: str) -> DataFrame:
-    handler = run_listing_stream(spark, source, root)
+def arrivals_from_stream(
+    spark: SparkSession, source: str, valid: DataFrame, root: str, base_path: str | None = None
+) -> DataFrame:
+    handler = run_listing_stream(spark, source, root, base_path=base_path)
     return day_summary(handler.read(), valid)
