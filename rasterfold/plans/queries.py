@@ -125,7 +125,7 @@ def stream_scene_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
     t = _open(spark, root)
     return arrivals.arrivals_from_stream(
-        spark, t.path("scene_files"), _valid(t), session.new_run_dir(spark, "arrivals"), base_path=root
+        spark, t.path("scene_files"), _valid(t), session.new_run_dir(spark, "arrivals")
     )
 
 

@@ -53,18 +53,29 @@ class FirstListing:
         ).parquet(f"{self.root}/manifest/batch={batch_id}")
 
 
+def stream_source(path: str) -> str:
+    """A glob matching exactly `path`, so a table stored as one file can be read as a stream.
+
+    For a plain (non-glob) path the file stream source uses the path itself as
+    the partition base path, which must be a folder. A glob naming the same
+    object, file or folder alike, avoids that and lists the same files.
+    """
+    path = path.rstrip("/")
+    if any(ch in path for ch in "*?[]{}"):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def run_listing_stream(
-    spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None, base_path: str | None = None
+    spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None
 ) -> FirstListing:
     """Merge every listing file available under `source` (a folder or glob) into first listing times."""
     reader = spark.readStream.schema(SCENE_FILES)
-    if base_path:
-        reader = reader.option("basePath", base_path)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     handler = FirstListing(spark, root)
     q = (
-        reader.parquet(source)
+        reader.parquet(stream_source(source))
         .writeStream.foreachBatch(handler)
         .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
         .trigger(availableNow=True)
@@ -80,8 +91,6 @@ def day_summary(first: DataFrame, valid: DataFrame, late_hours: float = 72.0) ->
     return sc.arrivals(listing, valid, late_hours)
 
 
-def arrivals_from_stream(
-    spark: SparkSession, source: str, valid: DataFrame, root: str, base_path: str | None = None
-) -> DataFrame:
-    handler = run_listing_stream(spark, source, root, base_path=base_path)
+def arrivals_from_stream(spark: SparkSession, source: str, valid: DataFrame, root: str) -> DataFrame:
+    handler = run_listing_stream(spark, source, root)
     return day_summary(handler.read(), valid)
