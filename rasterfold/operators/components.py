@@ -43,31 +43,41 @@ def run_edges(runs: DataFrame) -> DataFrame:
     return e.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    """Connect every strictly larger neighbour of u to the smallest member of N(u) and u."""
-    sym = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        e.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    )
-    w = Window.partitionBy("u")
-    m = sym.withColumn("m", F.least(F.col("u"), F.min("v").over(w)))
-    out = m.where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
-    # No distinct here: repeated edges do not change the small-star step, which dedupes.
-    return out.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where(
+def _smaller_min(e: DataFrame) -> DataFrame:
+    """u, m: for every vertex with a smaller neighbour, the smallest neighbour.
+
+    Edges are stored with a < b, so the smaller neighbours of b are exactly
+    the a's of its edges. A grouped min is combined on the map side, so a hub
+    vertex with millions of edges costs one partial row per task, not one task.
+    """
+    return e.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("m"))
+
+
+def _normalised(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where(
         F.col("a") != F.col("b")
     )
 
 
+def _large_star(e: DataFrame) -> DataFrame:
+    """Connect every strictly larger neighbour of u to the smallest member of N(u) and u.
+
+    The larger neighbours of u are the b's of edges (u, b); the smallest of
+    N(u) and u is u's smallest smaller neighbour, or u itself.
+    """
+    m = _smaller_min(e)
+    j = e.join(m, e["a"] == m["u"], "left")
+    out = j.select(F.col("b").alias("a"), F.coalesce(F.col("m"), F.col("a")).alias("b"))
+    # No distinct here: repeated edges do not change the small-star step, which dedupes.
+    return _normalised(out)
+
+
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
-    d = e.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    w = Window.partitionBy("u")
-    m = d.withColumn("m", F.min("v").over(w))
-    nbrs = m.select(F.col("v").alias("a"), F.col("m").alias("b"))
+    m = _smaller_min(e)
+    nbrs = e.join(m, e["b"] == m["u"]).select("a", F.col("m").alias("b"))
     self_ = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    out = nbrs.unionByName(self_)
-    return out.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where(
-        F.col("a") != F.col("b")
-    ).distinct()
+    return _normalised(nbrs.unionByName(self_)).distinct()
 
 
 def _signature(e: DataFrame):
