@@ -113,14 +113,18 @@ def ring_members(segs: DataFrame, width: int) -> DataFrame:
         "comp", "x0", "y0", "x1", "y1", "sk", "nxt", "n",
         F.col("sk").alias("mn"), F.lit(0).cast("long").alias("off"),
     ).checkpoint(eager=True)
+    # The largest patch fixes the number of doubling rounds in advance, so a
+    # round costs one job: the join and its checkpoint. A patch leaves the
+    # iteration once the span covers it; its rows are read from the
+    # checkpointed table of that round.
+    largest = active.agg(F.max("n")).first()[0] or 0
     done = []
     span = 1
     while True:
-        finished = active.where(F.col("n") <= span)
-        done.append(finished.checkpoint(eager=True))
-        active = active.where(F.col("n") > span)
-        if active.isEmpty():
+        done.append(active.where(F.col("n") <= span))
+        if span >= largest:
             break
+        active = active.where(F.col("n") > span)
         ahead = active.select(
             "comp",
             F.col("sk").alias("nxt"),
