@@ -143,7 +143,11 @@ def ring_members(segs: DataFrame, width: int) -> DataFrame:
     members = done[0]
     for d in done[1:]:
         members = members.unionByName(d)
-    members = members.select("comp", "x0", "y0", "x1", "y1", F.col("mn").alias("ring_key"), "off")
+    # One table again: later steps read the members several times, and a
+    # union of every round's checkpoint under each read multiplies the plan.
+    members = members.select(
+        "comp", "x0", "y0", "x1", "y1", F.col("mn").alias("ring_key"), "off"
+    ).checkpoint(eager=True)
     lengths = members.groupBy("comp", "ring_key").agg(F.count("*").alias("L"))
     m = members.join(lengths, ["comp", "ring_key"])
     seq = ((F.col("L") - F.col("off")) % F.col("L")).cast("int")
@@ -228,4 +232,5 @@ def outlines(labels: DataFrame, width: int):
     """(members, rings, points) for labelled snow cells."""
     members = ring_members(segments(labels), width)
     rings = ring_table(members)
-    return members, rings, ring_points(members, rings)
+    # The clean-up reads the points three times (point, previous, next).
+    return members, rings, ring_points(members, rings).checkpoint(eager=True)
