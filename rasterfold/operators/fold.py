@@ -36,6 +36,27 @@ def last_certain(obs: DataFrame, keys=("y", "x"), order=("ts", "path"), value: s
     return out.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in keep])
 
 
+def last_certain_ranked(obs: DataFrame, scenes: DataFrame | None = None, keys=("y", "x")) -> DataFrame:
+    """Per key, the certain value of the observation with the highest scene rank.
+
+    The same result as `last_certain` when rank follows (ts, path), computed
+    cheaper: rank and value are packed into one BIGINT (rank * 4 + v + 1), so
+    the aggregation is a plain max, combined on the map side in a fixed-width
+    hash map, instead of a sort-based max_by over structs. With `scenes`
+    (rank, ts, scene_id) the winner's ts and scene_id are joined back by rank.
+    """
+    code = F.col("rank").cast("long") * 4 + (F.col("v") + 1)
+    won = obs.where(F.col("v") != 0).groupBy(*keys).agg(F.max(code).alias("_c"))
+    out = won.select(
+        *keys,
+        (F.col("_c").bitwiseAND(F.lit(3)) - 1).cast("tinyint").alias("v"),
+        F.shiftright(F.col("_c"), 2).cast("int").alias("rank"),
+    )
+    if scenes is None:
+        return out
+    return out.join(scenes.select("rank", "ts", "scene_id"), "rank").drop("rank")
+
+
 def last_certain_with_count(
     obs: DataFrame, keys=("pixel",), order=("ts",), value: str = "v"
 ) -> DataFrame:
@@ -57,7 +78,8 @@ def overlay(state: DataFrame, new: DataFrame) -> DataFrame:
 
 def fold_onto(state: DataFrame, obs: DataFrame) -> DataFrame:
     """New state: every cell of `state`, taking the last certain observation where one exists."""
-    return overlay(state, last_certain(obs).select("y", "x", "v"))
+    last = last_certain_ranked(obs) if "rank" in obs.columns else last_certain(obs)
+    return overlay(state, last.select("y", "x", "v"))
 
 
 def last_certain_time(obs: DataFrame) -> DataFrame:

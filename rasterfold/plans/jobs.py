@@ -99,20 +99,44 @@ def current_state(store: StateStore, fallback: StateInput) -> StateInput:
     return StateInput(store.read_pixels(m), m)
 
 
-def scene_observations(inputs: SceneInputs, chosen: DataFrame, grid: Grid, dedupe: bool = False) -> DataFrame:
+# Scene lists up to this many rows are broadcast to the pixel joins (a row is
+# a path, an id, a time and a rank: about 200 bytes, so at most about 100 MB).
+BROADCAST_SCENES_MAX = 500_000
+
+
+def scene_list(chosen: DataFrame, n: int | None = None) -> tuple[DataFrame, bool]:
+    """The chosen scenes written once to the checkpoint folder, and whether they may be broadcast.
+
+    The list is one row per scene, however many pixels the scenes hold; it is
+    read by several joins, so it is computed once. It is broadcast only below
+    BROADCAST_SCENES_MAX rows, else the joins shuffle on scene_id.
+    """
+    chosen = chosen.checkpoint(eager=True)
+    if n is None:
+        n = chosen.count()
+    return chosen, n <= BROADCAST_SCENES_MAX
+
+
+def scene_observations(
+    inputs: SceneInputs, chosen: DataFrame, grid: Grid, dedupe: bool = False, n_scenes: int | None = None
+) -> DataFrame:
     """Certain resampled cells of the chosen scenes with ts, path and rank.
 
     Only pixels and axes of chosen scenes are read (semi joins on scene_id).
-    Pixel copies need no dedupe for last-value folds: a copy never changes
-    which observation is last.
+    With a scene list of checked size the joins broadcast it, so the pixel
+    table is never shuffled by scene_id (where one large scene would make one
+    large task). Pixel copies need no dedupe for last-value folds: a copy never
+    changes which observation is last.
     """
-    ids = chosen.select("scene_id")
+    chosen, small = scene_list(chosen, n_scenes)
+    side = F.broadcast(chosen) if small else chosen
+    ids = side.select("scene_id")
     pixels = inputs.pixels.join(ids, "scene_id", "left_semi")
     lat = inputs.lat.join(ids, "scene_id", "left_semi")
     lon = inputs.lon.join(ids, "scene_id", "left_semi")
     lat_map, lon_map = resample.scene_axis_maps(lat, lon, grid)
     res = resample.resample(sc.classify_pixels(pixels, dedupe=dedupe), lat_map, lon_map)
-    return fold.observations(res, chosen)
+    return fold.observations(res, side)
 
 
 def _apply(
@@ -127,7 +151,7 @@ def _apply(
     summary = chosen.agg(F.count("*").alias("n"), F.max("ts").alias("ts")).collect()[0]
     if summary["n"] == 0:
         return FoldResult(state.pixels, state.manifest, 0, False)
-    obs = scene_observations(inputs, chosen, grid)
+    obs = scene_observations(inputs, chosen, grid, n_scenes=int(summary["n"]))
     new_state = fold.fold_onto(state.pixels, obs)
     new_ts = summary["ts"]
     if keep_time_order and state.manifest.state_ts is not None:

@@ -173,8 +173,10 @@ def scene_grid_coverage(spark: SparkSession, root: str) -> DataFrame:
 def fold_scenes(spark: SparkSession, root: str, max_date: str | None = DEFAULT_MAX_DATE) -> DataFrame:
     """Per cell, the last certain value over the selected scenes, with its ts and scene."""
     t = _open(spark, root)
-    chosen = scene_select(spark, root, max_date)
-    return fold.last_certain(_resampled(t, chosen, dedupe=False)).select("y", "x", "v", "ts", "scene_id")
+    chosen, small = jobs.scene_list(scene_select(spark, root, max_date))
+    obs = _resampled(t, chosen, dedupe=False)
+    scenes = F.broadcast(chosen) if small else chosen
+    return fold.last_certain_ranked(obs, scenes).select("y", "x", "v", "ts", "scene_id")
 
 
 def overlay_state(spark: SparkSession, root: str, scene_id: str = DEFAULT_OVERLAY_SCENE) -> DataFrame:

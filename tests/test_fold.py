@@ -57,3 +57,20 @@ def test_cells_without_certain_value_are_absent(spark):
         "y int, x int, v tinyint, ts double, path string, scene_id string",
     )
     assert [(r["y"], r["x"]) for r in fold.last_certain(obs).collect()] == [(0, 1)]
+
+
+def test_ranked_fold_equals_max_by_fold(spark):
+    rng = random.Random(11)
+    scenes = [(float(rng.choice([10, 20, 20, 30])), f"p{i:02d}") for i in range(8)]
+    ranked = {s: r + 1 for r, s in enumerate(sorted(scenes))}
+    rows = []
+    for ts, path in scenes:
+        for y in range(4):
+            for x in range(4):
+                if rng.random() < 0.8:
+                    rows.append((y, x, rng.choice([-1, 0, 1]), ts, path, path, ranked[(ts, path)]))
+    obs = spark.createDataFrame(rows, "y int, x int, v tinyint, ts double, path string, scene_id string, rank int")
+    sc = spark.createDataFrame([(r, ts, p) for (ts, p), r in ranked.items()], "rank int, ts double, scene_id string")
+    a = sorted(tuple(r) for r in fold.last_certain(obs).select("y", "x", "v", "ts", "scene_id").collect())
+    b = sorted(tuple(r) for r in fold.last_certain_ranked(obs, sc).select("y", "x", "v", "ts", "scene_id").collect())
+    assert a == b
