@@ -82,12 +82,27 @@ def fold_onto(state: DataFrame, obs: DataFrame) -> DataFrame:
     return overlay(state, last.select("y", "x", "v"))
 
 
+def _packed_last(v: str = "v") -> Column:
+    """max over rank * 4 + v + 1: the highest-ranked certain value, as one BIGINT."""
+    return F.max(F.col("rank").cast("long") * 4 + (F.col(v) + 1))
+
+
+def _unpack_value(c: Column) -> Column:
+    return (c.bitwiseAND(F.lit(3)) - 1).cast("tinyint")
+
+
+def _last_value(obs: DataFrame) -> Column:
+    """Aggregate for the last certain value; packed when scenes carry a (ts, path) rank."""
+    if "rank" in obs.columns:
+        return _unpack_value(_packed_last())
+    return F.max_by(F.col("v"), order_struct("ts", "path")).cast("tinyint")
+
+
 def last_certain_time(obs: DataFrame) -> DataFrame:
     """Per cell: largest and smallest ts of certain observations and the last value."""
-    ordering = order_struct("ts", "path")
     return obs.where(F.col("v") != 0).groupBy("y", "x").agg(
         F.max("ts").alias("last_ts"),
-        F.max_by(F.col("v"), ordering).cast("tinyint").alias("last_v"),
+        _last_value(obs).alias("last_v"),
         F.min("ts").alias("first_ts"),
     )
 
@@ -109,7 +124,7 @@ def daily_composite(obs: DataFrame) -> DataFrame:
     day = F.to_date(F.timestamp_seconds(F.col("ts")))
     d = obs.where(F.col("v") != 0).withColumn("day", day)
     return d.groupBy("day", "y", "x").agg(
-        F.max_by(F.col("v"), order_struct("ts", "path")).cast("tinyint").alias("v"),
+        _last_value(obs).alias("v"),
         F.countDistinct("scene_id").alias("n_scenes"),
     )
 

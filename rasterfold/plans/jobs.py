@@ -118,7 +118,7 @@ def scene_list(chosen: DataFrame, n: int | None = None) -> tuple[DataFrame, bool
 
 
 def scene_observations(
-    inputs: SceneInputs, chosen: DataFrame, grid: Grid, dedupe: bool = False, n_scenes: int | None = None
+    inputs: SceneInputs, chosen: DataFrame, grid: Grid, dedupe: bool = False, small: bool | None = None
 ) -> DataFrame:
     """Certain resampled cells of the chosen scenes with ts, path and rank.
 
@@ -128,7 +128,8 @@ def scene_observations(
     large task). Pixel copies need no dedupe for last-value folds: a copy never
     changes which observation is last.
     """
-    chosen, small = scene_list(chosen, n_scenes)
+    if small is None:
+        chosen, small = scene_list(chosen)
     side = F.broadcast(chosen) if small else chosen
     ids = side.select("scene_id")
     pixels = inputs.pixels.join(ids, "scene_id", "left_semi")
@@ -148,10 +149,11 @@ def _apply(
     grid: Grid,
     keep_time_order: bool,
 ) -> FoldResult:
+    chosen = chosen.checkpoint(eager=True)
     summary = chosen.agg(F.count("*").alias("n"), F.max("ts").alias("ts")).collect()[0]
     if summary["n"] == 0:
         return FoldResult(state.pixels, state.manifest, 0, False)
-    obs = scene_observations(inputs, chosen, grid, n_scenes=int(summary["n"]))
+    obs = scene_observations(inputs, chosen, grid, small=summary["n"] <= BROADCAST_SCENES_MAX)
     new_state = fold.fold_onto(state.pixels, obs)
     new_ts = summary["ts"]
     if keep_time_order and state.manifest.state_ts is not None:

@@ -50,8 +50,8 @@ def _valid(t: Tables) -> DataFrame:
     return sc.valid_scenes(t.scene_files, t.scene_pixels, t.scene_axis_lat, t.scene_axis_lon)
 
 
-def _resampled(t: Tables, scenes: DataFrame, dedupe: bool) -> DataFrame:
-    return jobs.scene_observations(_inputs(t), scenes, GRID, dedupe=dedupe)
+def _resampled(t: Tables, scenes: DataFrame, dedupe: bool, small: bool | None = None) -> DataFrame:
+    return jobs.scene_observations(_inputs(t), scenes, GRID, dedupe=dedupe, small=small)
 
 
 # --- scene listing and scene checks -------------------------------------------------
@@ -174,7 +174,7 @@ def fold_scenes(spark: SparkSession, root: str, max_date: str | None = DEFAULT_M
     """Per cell, the last certain value over the selected scenes, with its ts and scene."""
     t = _open(spark, root)
     chosen, small = jobs.scene_list(scene_select(spark, root, max_date))
-    obs = _resampled(t, chosen, dedupe=False)
+    obs = _resampled(t, chosen, dedupe=False, small=small)
     scenes = F.broadcast(chosen) if small else chosen
     return fold.last_certain_ranked(obs, scenes).select("y", "x", "v", "ts", "scene_id")
 
@@ -249,9 +249,14 @@ def state_distinct_values(spark: SparkSession, root: str) -> DataFrame:
     return st.distinct_values(_open(spark, root).snow_state)
 
 
+def _valid_ranked(t: Tables) -> DataFrame:
+    """Valid scenes with their rank in (ts, path) order, for packed last-value aggregates."""
+    return sc.with_rank(_valid(t))
+
+
 def pixel_last_certain_time(spark: SparkSession, root: str) -> DataFrame:
     t = _open(spark, root)
-    return fold.last_certain_time(_resampled(t, _valid(t), dedupe=False))
+    return fold.last_certain_time(_resampled(t, _valid_ranked(t), dedupe=False))
 
 
 def pixel_observation_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -261,7 +266,7 @@ def pixel_observation_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_composite(spark: SparkSession, root: str) -> DataFrame:
     t = _open(spark, root)
-    return fold.daily_composite(_resampled(t, _valid(t), dedupe=False))
+    return fold.daily_composite(_resampled(t, _valid_ranked(t), dedupe=False))
 
 
 def snow_days_per_cell(spark: SparkSession, root: str) -> DataFrame:

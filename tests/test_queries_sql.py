@@ -6,6 +6,7 @@ rows and repeated keys.
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -39,6 +40,8 @@ def normalise(df: pd.DataFrame) -> list[tuple]:
         for v in rec:
             if isinstance(v, pd.Timestamp):
                 v = v.value // 1000
+            elif isinstance(v, datetime.date):
+                v = pd.Timestamp(v).value // 1000
             elif hasattr(v, "item") and not isinstance(v, (list, tuple)):
                 v = v.item()
             out.append(None if _null(v) else v)
