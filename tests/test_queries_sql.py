@@ -38,7 +38,9 @@ def normalise(df: pd.DataFrame) -> list[tuple]:
     for rec in df.itertuples(index=False):
         out = []
         for v in rec:
-            if isinstance(v, pd.Timestamp):
+            if _null(v):
+                v = None
+            elif isinstance(v, pd.Timestamp):
                 v = v.value // 1000
             elif isinstance(v, datetime.date):
                 v = pd.Timestamp(v).value // 1000
