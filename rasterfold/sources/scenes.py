@@ -249,10 +249,15 @@ def dedupe_pixels(pixels: DataFrame) -> DataFrame:
 
 
 def write_deduplicated_pixels(pixels: DataFrame, path: str) -> None:
-    """Write the deduplicated pixel table, clustered by scene for selective reads."""
+    """Write the deduplicated pixel table, clustered by scene for selective reads.
+
+    Range partitioning on (scene_id, row) keeps each file to a contiguous key
+    range, so readers of one scene touch few files, while a very large scene
+    still spreads over many partitions instead of one task.
+    """
     (
         dedupe_pixels(pixels)
-        .repartition("scene_id")
+        .repartitionByRange("scene_id", "row")
         .sortWithinPartitions("scene_id", "row", "col")
         .write.mode("errorifexists")
         .parquet(path)
