@@ -172,16 +172,21 @@ def fold_job(
     store: StateStore | None,
     grid: Grid = ALPS_300M,
     max_date: str | None = None,
+    quarantine_path: str | None = None,
 ) -> FoldResult:
     """Fold all valid scenes newer than the state (and not after max_date) and save the result.
 
     With no selected scene nothing is written and the state stays as it was.
-    The new state time is the largest selected ts.
+    The new state time is the largest selected ts. With `quarantine_path`,
+    the rejected listed paths of the run's time window are written there with
+    their reason.
     """
     check_grid(state.manifest, grid)
-    chosen = sc.select_scenes(
+    chosen, rejected = sc.select_and_reject(
         inputs.files, inputs.pixels, inputs.lat, inputs.lon, state.manifest.state_ts, max_date_to_epoch(max_date)
     )
+    if quarantine_path is not None:
+        rejected.write.mode("errorifexists").parquet(quarantine_path)
     return _apply(spark, inputs, state, chosen, store, grid, keep_time_order=False)
 
 
@@ -199,9 +204,16 @@ def explicit_update(
     state: StateInput,
     store: StateStore | None,
     grid: Grid = ALPS_300M,
+    report_path: str | None = None,
 ) -> FoldResult:
-    """Fold an operator-given scene list regardless of state time or max date."""
+    """Fold an operator-given scene list regardless of state time or max date.
+
+    Bad paths are skipped, not fatal; with `report_path` each given path is
+    written there with accepted and its reason.
+    """
     check_grid(state.manifest, grid)
+    if report_path is not None:
+        sc.explicit_scene_check(explicit, inputs.files).write.mode("errorifexists").parquet(report_path)
     chosen = explicit_scenes_accepted(inputs, explicit)
     return _apply(spark, inputs, state, chosen, store, grid, keep_time_order=False)
 
@@ -333,9 +345,9 @@ def update_run(
     root = run_root.rstrip("/")
     store = StateStore(spark, f"{root}/state")
     if explicit is not None:
-        r = explicit_update(spark, inputs, explicit, state, store, grid)
+        r = explicit_update(spark, inputs, explicit, state, store, grid, report_path=f"{root}/explicit-report")
     else:
-        r = fold_job(spark, inputs, state, store, grid, max_date)
+        r = fold_job(spark, inputs, state, store, grid, max_date, quarantine_path=f"{root}/quarantine")
     patches_n = features_n = None
     url = None
     catalog_id = None

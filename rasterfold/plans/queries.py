@@ -187,9 +187,11 @@ def overlay_state(spark: SparkSession, root: str, scene_id: str = DEFAULT_OVERLA
     return fold.overlay(t.snow_state, res)
 
 
-def _fold_job(t: Tables, max_date: str | None = None, write: bool = True) -> jobs.FoldResult:
-    store = StateStore(t.spark, session.new_run_dir(t.spark, "state")) if write else None
-    return jobs.fold_job(t.spark, _inputs(t), _state(t), store, GRID, max_date)
+def _fold_job(t: Tables, max_date: str | None = None) -> jobs.FoldResult:
+    """Fold into a new run folder: state versions under state/, rejected scenes under quarantine/."""
+    run = session.new_run_dir(t.spark, "fold")
+    store = StateStore(t.spark, f"{run}/state")
+    return jobs.fold_job(t.spark, _inputs(t), _state(t), store, GRID, max_date, quarantine_path=f"{run}/quarantine")
 
 
 def fold_job(spark: SparkSession, root: str, max_date: str | None = None) -> DataFrame:
@@ -288,8 +290,11 @@ def snow_cover_timeseries(spark: SparkSession, root: str) -> DataFrame:
 
 def explicit_scene_update(spark: SparkSession, root: str) -> DataFrame:
     t = _open(spark, root)
-    store = StateStore(spark, session.new_run_dir(spark, "state"))
-    return jobs.explicit_update(spark, _inputs(t), t.explicit_scenes, _state(t), store, GRID).state
+    run = session.new_run_dir(spark, "explicit")
+    store = StateStore(spark, f"{run}/state")
+    return jobs.explicit_update(
+        spark, _inputs(t), t.explicit_scenes, _state(t), store, GRID, report_path=f"{run}/report"
+    ).state
 
 
 def blank_state_start(spark: SparkSession, root: str, max_date: str | None = None) -> DataFrame:

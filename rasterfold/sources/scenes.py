@@ -158,6 +158,29 @@ def select_scenes(
     return with_rank(chosen)
 
 
+def select_and_reject(
+    files: DataFrame,
+    pixels: DataFrame,
+    lat: DataFrame,
+    lon: DataFrame,
+    state_ts: float | None,
+    max_ts: float | None,
+) -> tuple[DataFrame, DataFrame]:
+    """(chosen, rejected) for one fold run.
+
+    chosen is `select_scenes`; rejected holds the listed paths inside the run's
+    time window that fail a check (path, scene_id, ts, reason). Paths without a
+    readable time are rejected too, since no window can place them. The checks
+    run once: the checked listing (one row per path) is checkpointed.
+    """
+    checked_listing = listing_checks(files)
+    in_window = F.col("reason").isNotNull() | time_window(state_ts, max_ts)
+    checked = _content_checks(checked_listing.where(in_window), pixels, lat, lon).checkpoint(eager=True)
+    chosen = with_rank(checked.where("valid").select("path", "scene_id", "ts"))
+    rejected = checked.where(~F.col("valid")).select("path", "scene_id", "ts", "reason")
+    return chosen, rejected
+
+
 def with_rank(scenes: DataFrame) -> DataFrame:
     """Rank of each scene in (ts, path) order. Scenes are listing rows, not pixels."""
     w = Window.orderBy("ts", "path")
