@@ -18,7 +18,7 @@ rounds, and no task ever holds a whole ring or patch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rasterfold.grid import Grid
@@ -56,8 +56,8 @@ def case_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "case int, ax int, ay int, bx int, by int")
 
 
-def segments(labels: DataFrame) -> DataFrame:
-    """comp, qy, qx, x0, y0, x1, y1: directed outline segments in doubled coordinates."""
+def quad_cases(labels: DataFrame) -> DataFrame:
+    """comp, qy, qx, case: the marching-squares case of every quad touching a patch."""
     y, x = F.col("y"), F.col("x")
 
     def corner(qy, qx, bit):
@@ -74,8 +74,28 @@ def segments(labels: DataFrame) -> DataFrame:
             )
         ),
     )
-    quads = contrib.groupBy("comp", "qy", "qx").agg(F.sum("bit").cast("int").alias("case"))
-    quads = quads.where(F.col("case") != 15)
+    return contrib.groupBy("comp", "qy", "qx").agg(F.sum("bit").cast("int").alias("case"))
+
+
+def case_area(case: Column) -> Column:
+    """Area of a unit quad inside the 0.5 level line for a case.
+
+    One corner cuts a triangle of 1/8, two adjacent corners half the quad,
+    three corners all but 1/8, a saddle (diagonal corners, kept apart) two
+    triangles, four corners the whole quad.
+    """
+    return (
+        F.when(case == 15, F.lit(1.0))
+        .when(case.isin(7, 11, 13, 14), F.lit(0.875))
+        .when(case.isin(3, 6, 9, 12), F.lit(0.5))
+        .when(case.isin(5, 10), F.lit(0.25))
+        .otherwise(F.lit(0.125))
+    )
+
+
+def segments(labels: DataFrame) -> DataFrame:
+    """comp, qy, qx, x0, y0, x1, y1: directed outline segments in doubled coordinates."""
+    quads = quad_cases(labels).where(F.col("case") != 15)
     cases = F.broadcast(case_table(labels.sparkSession))
     j = quads.join(cases, "case")
     return j.select(
@@ -194,6 +214,21 @@ def ring_summary(rings: DataFrame) -> DataFrame:
     )
 
 
+def area_check(labels: DataFrame, rings: DataFrame) -> DataFrame:
+    """Per patch: cells, area enclosed by its rings, area summed over its quads, and whether they agree.
+
+    The two areas are computed independently (shoelace sums over the traced
+    rings against a per-quad table), so a ring that failed to close or was
+    assigned to the wrong patch shows up as a mismatch.
+    """
+    cells = labels.groupBy("comp").agg(F.count("*").alias("cells"))
+    quads = quad_cases(labels).groupBy("comp").agg(F.sum(case_area(F.col("case"))).alias("quad_area"))
+    traced = ring_summary(rings).select("comp", "rings", F.col("area").alias("ring_area"))
+    j = cells.join(quads, "comp", "left").join(traced, "comp", "left")
+    same = F.coalesce(F.abs(F.col("ring_area") - F.col("quad_area")) < F.lit(1e-6), F.lit(False))
+    return j.select("comp", "cells", "rings", "ring_area", "quad_area", same.alias("equal"))
+
+
 def clean_rings(points: DataFrame, deviation: float = 0.1) -> DataFrame:
     """Drop inner points within `deviation` (both axes) of their original neighbours' midpoint.
 

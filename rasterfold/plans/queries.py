@@ -392,6 +392,14 @@ def outline_ring_summary(spark: SparkSession, root: str) -> DataFrame:
     return contour.ring_summary(contour.ring_table(members))
 
 
+def outline_area_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per snow patch of the state: ring area against the per-quad area, as a check of the outlines."""
+    t = _open(spark, root)
+    labels = _snow_labels(t).checkpoint(eager=True)
+    members = contour.ring_members(contour.segments(labels), GRID.nx)
+    return contour.area_check(labels, contour.ring_table(members))
+
+
 def outline_rings(spark: SparkSession, root: str) -> DataFrame:
     """comp, ring, seq, x, y: closed rings in grid index coordinates, outer ring 0."""
     return _outlines(_open(spark, root)).points

@@ -110,3 +110,18 @@ def test_outer_ring_first_and_start_at_smallest_point(spark):
     rings, points, _ = outline(spark, ["###", "#.#", "###"])
     first = points.where((F.col("ring") == 0) & (F.col("seq") == 0)).first()
     assert (first["y"], first["x"]) == (-0.5, 0.0)
+
+
+def test_area_check_agrees_on_every_patch(spark):
+    rows = ["##.###", "#.#..#", "###.##", "......", "#.#.#.", ".#.#.#"]
+    cells = [(y, x) for y, r in enumerate(rows) for x, c in enumerate(r) if c == "#"]
+    labels = label_cells(spark.createDataFrame(cells, "y int, x int"), 6)
+    members = contour.ring_members(contour.segments(labels), 6)
+    out = contour.area_check(labels, contour.ring_table(members)).collect()
+    patches: dict[int, set] = {}
+    for r in labels.collect():
+        patches.setdefault(r["comp"], set()).add((r["y"], r["x"]))
+    assert len(out) == len(patches)
+    for r in out:
+        assert r["equal"]
+        assert r["quad_area"] == quad_area(patches[r["comp"]])
