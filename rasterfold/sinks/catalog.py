@@ -84,3 +84,40 @@ class CatalogStore:
         path = f"{self.root}/version={version}"
         catalog.select("id", "datetime", "url").write.mode("errorifexists").parquet(path)
         return path
+
+
+# The published catalog document: a header and the entries.
+CATALOG_DOCUMENT = (
+    "version string, bucket string, updated double, "
+    "data array<struct<id: bigint, datetime: double, url: string>>"
+)
+
+
+def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
+    """Entries (id, datetime, url) of a published catalog document.
+
+    The document is one JSON value (possibly spread over many lines); its
+    entries are exploded into rows.
+    """
+    doc = spark.read.option("multiLine", True).schema(CATALOG_DOCUMENT).json(path)
+    return doc.select(F.inline("data")).select("id", "datetime", "url")
+
+
+def write_catalog_json(catalog: DataFrame, path: str, bucket: str, updated: float) -> None:
+    """Write the catalog as one JSON document: version, bucket, updated and the entries by id.
+
+    A catalog has one entry per published run, so the document is small; it is
+    built in one aggregation and written as a single text file.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("id", "datetime", "url")))
+    doc = catalog.agg(entries.alias("data")).select(
+        F.to_json(
+            F.struct(
+                F.lit(CATALOG_VERSION).alias("version"),
+                F.lit(bucket).alias("bucket"),
+                F.lit(float(updated)).alias("updated"),
+                F.coalesce(F.col("data"), F.array().cast("array<struct<id:bigint,datetime:double,url:string>>")).alias("data"),
+            )
+        ).alias("value")
+    )
+    doc.coalesce(1).write.mode("errorifexists").text(path)

@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Palette of the classified images: (r, g, b, a) -> value.
+# Palette of the classified images: (r, g, b, a) -> value in the raster encoding
+# (snow 1, no snow -1, no data 0 as unknown).
 PALETTE = {
     (255, 255, 255, 255): 1,
     (0, 0, 0, 255): -1,
     (0, 0, 0, 0): 0,
 }
 
+# The images' own encoding of the same colours: snow 1, no snow 0, no data -1.
+IMAGE_ENCODING = {1: 1, -1: 0, 0: -1}
+
 CORNERS = ("upper_left", "lower_left", "upper_right", "lower_right")
 
 
@@ -32,9 +36,22 @@ def with_palette_value(rgba: DataFrame) -> DataFrame:
     return rgba.withColumn("v", _palette_value())
 
 
-def classify(rgba: DataFrame) -> DataFrame:
-    """image_id, y, x, v for in-palette pixels."""
-    return with_palette_value(rgba).where(F.col("v").isNotNull()).select("image_id", "y", "x", "v")
+def classify(rgba: DataFrame, encoding: str = "raster") -> DataFrame:
+    """image_id, y, x, v for in-palette pixels.
+
+    encoding "raster" gives the state raster's values (no snow -1, no data 0);
+    "image" keeps the images' own values (no snow 0, no data -1).
+    """
+    if encoding not in ("raster", "image"):
+        raise ValueError("encoding must be 'raster' or 'image'")
+    out = with_palette_value(rgba).where(F.col("v").isNotNull())
+    if encoding == "image":
+        recode = None
+        for raster_v, image_v in IMAGE_ENCODING.items():
+            cond = F.col("v") == raster_v
+            recode = F.when(cond, F.lit(image_v)) if recode is None else recode.when(cond, F.lit(image_v))
+        out = out.withColumn("v", recode.cast("tinyint"))
+    return out.select("image_id", "y", "x", "v")
 
 
 def quarantine(rgba: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ strictly decreasing latitude).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rasterfold.functions.columns import (
@@ -23,6 +23,20 @@ from rasterfold.grid import Grid
 from rasterfold.tables import OPTIONAL_BANDS, REQUIRED_BANDS
 
 
+def list_scene_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The bucket listing as a table: path, size_bytes, modified for every object matching `pattern`.
+
+    Spark's file source lists the objects in parallel; the file contents are
+    never read, because only metadata columns are selected.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
+    return listing.select(
+        "path",
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
+    )
+
+
 def scene_file_times(files: DataFrame) -> DataFrame:
     """One row per distinct path: the first sensing stamp in it and its epoch seconds."""
     paths = files.select("path").distinct()
