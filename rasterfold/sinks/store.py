@@ -79,16 +79,25 @@ class StateStore:
         mark: float | None = None,
         batch_id: int | None = None,
         evidence: DataFrame | None = None,
+        reuse_pixels: str | None = None,
     ) -> Manifest:
-        """Write pixels, then the manifest of version previous_version + 1."""
+        """Write pixels, then the manifest of version previous_version + 1.
+
+        With `reuse_pixels` (the pixel folder of an earlier version, for a
+        version whose raster did not change) no pixels are written; pixel
+        folders are never changed after they are written, so sharing one is safe.
+        """
         version = previous_version + 1
-        path = f"{self.root}/pixels/v{version}-{uuid.uuid4().hex[:12]}"
-        (
-            pixels.select("y", "x", F.col("v").cast("tinyint").alias("v"))
-            .sortWithinPartitions("y", "x")
-            .write.mode("errorifexists")
-            .parquet(path)
-        )
+        if reuse_pixels is not None:
+            path = reuse_pixels
+        else:
+            path = f"{self.root}/pixels/v{version}-{uuid.uuid4().hex[:12]}"
+            (
+                pixels.select("y", "x", F.col("v").cast("tinyint").alias("v"))
+                .sortWithinPartitions("y", "x")
+                .write.mode("errorifexists")
+                .parquet(path)
+            )
         evidence_path = None
         if evidence is not None:
             evidence_path = f"{self.root}/evidence/v{version}-{uuid.uuid4().hex[:12]}"
