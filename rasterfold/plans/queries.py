@@ -452,7 +452,10 @@ def geojson_roundtrip(spark: SparkSession, root: str) -> DataFrame:
         "i", F.col("f.geometry.coordinates").alias("coords")
     )
     written = geojson.read_features(feats).select("comp", F.col("coordinates").alias("coords"))
-    written = written.withColumn("i", F.row_number().over(Window.orderBy("comp")) - 1)
+    # Features are written in comp order; number the patch ids alone (a narrow
+    # table) and join the positions back, so no task holds all feature text.
+    order = feats.select("comp").withColumn("i", F.row_number().over(Window.orderBy("comp")) - 1)
+    written = written.join(order, "comp")
     j = written.join(back.withColumnRenamed("coords", "back"), "i", "full")
     return j.select(
         "comp",

@@ -50,3 +50,12 @@ def test_catalog_document_round_trip(spark, tmp_path):
     assert cat.read_catalog_json(spark, str(tmp_path / "empty")).count() == 0
     nxt = cat.append(empty, cat.new_entries(spark, [(1.0, "u")]))
     assert [r["id"] for r in nxt.collect()] == [1]
+
+
+def test_geojson_round_trip_of_the_state(spark, small_dir):
+    from rasterfold.plans import queries as q
+
+    rows = q.geojson_roundtrip(spark, small_dir).collect()
+    assert rows
+    assert all(r["equal"] for r in rows)
+    assert all(r["points_written"] == r["points_read"] for r in rows)
