@@ -140,11 +140,21 @@ def snow_days(daily: DataFrame) -> DataFrame:
     )
 
 
-def observed_cells_per_month(obs: DataFrame) -> DataFrame:
-    """Per UTC month: exact number of distinct cells with a certain observation."""
+def observed_cells_per_month(obs: DataFrame, scenes: DataFrame | None = None) -> DataFrame:
+    """Per UTC month: exact number of distinct cells with a certain observation.
+
+    With `scenes`, every month holding a scene appears, with 0 cells when none
+    of its scenes saw a cell as certain.
+    """
     month = F.trunc(F.to_date(F.timestamp_seconds(F.col("ts"))), "month")
     cells = obs.where(F.col("v") != 0).select(month.alias("month"), "y", "x").distinct()
-    return cells.groupBy("month").agg(F.count("*").alias("cells"))
+    counts = cells.groupBy("month").agg(F.count("*").alias("cells"))
+    if scenes is None:
+        return counts
+    months = scenes.select(month.alias("month")).distinct()
+    return months.join(counts, "month", "left").select(
+        "month", F.coalesce(F.col("cells"), F.lit(0)).cast("long").alias("cells")
+    )
 
 
 def cover_timeseries(state: DataFrame, obs: DataFrame, scenes: DataFrame) -> DataFrame:

@@ -276,8 +276,10 @@ def snow_days_per_cell(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_observed_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct cells seen certain per UTC month of valid scenes (exact counts)."""
     t = _open(spark, root)
-    return fold.observed_cells_per_month(_resampled(t, _valid(t), dedupe=False))
+    valid, small = jobs.scene_list(_valid(t))
+    return fold.observed_cells_per_month(_resampled(t, valid, dedupe=False, small=small), valid)
 
 
 def snow_cover_timeseries(spark: SparkSession, root: str) -> DataFrame:
