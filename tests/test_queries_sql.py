@@ -10,6 +10,7 @@ import datetime
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -51,9 +52,25 @@ def normalise(df: pd.DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
+def _numeric(df: pd.DataFrame) -> bool:
+    return all(pd.api.types.is_numeric_dtype(t) for t in df.dtypes) and not df.isna().any().any()
+
+
+def assert_same_numeric(got: pd.DataFrame, want: pd.DataFrame) -> None:
+    """Large all-numeric results without nulls: sort both by every column and compare arrays."""
+    a = got.to_numpy(dtype=np.float64)
+    b = want.to_numpy(dtype=np.float64)
+    a = a[np.lexsort(a.T[::-1])]
+    b = b[np.lexsort(b.T[::-1])]
+    assert np.allclose(a, b, rtol=1e-9, atol=1e-6)
+
+
 def assert_same(got: pd.DataFrame, want: pd.DataFrame) -> None:
     assert list(got.columns) == list(want.columns)
     assert len(got) == len(want)
+    if len(got) > 50_000 and _numeric(got) and _numeric(want):
+        assert_same_numeric(got, want)
+        return
     for a, b in zip(normalise(got), normalise(want)):
         for x, y in zip(a, b):
             if isinstance(x, float) or isinstance(y, float):
