@@ -9,15 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rasterfold.llm import language, toxicity
 from rasterfold.llm.bpe import encoded
 from rasterfold.llm.exact_dedup import text_classes
+from rasterfold.llm.licenses import license_notices
 from rasterfold.llm.mixing import mix
 from rasterfold.llm.near_dedup import near_classes
+from rasterfold.llm.personal_data import KINDS, personal_data
 from rasterfold.llm.quality import judged
 from rasterfold.llm.token_counts import token_counts
 from rasterfold.tables import read_table
 
 
+def _fold(folds: int):
+    """Which of `folds` parts a document belongs to, by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of the sources at weights 3, 1, 2, repeating, takes of each document."""
     return mix(read_table(spark, root, "documents")).select(
@@ -54,3 +62,37 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For each document, the document that stays of those with its text."""
     return text_classes(read_table(spark, root, "documents")).drop("text_chars")
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document, learned from two thirds of them."""
+    docs = read_table(spark, root, "documents")
+    net, names = language.learned(docs.where(_fold(3) != 1))
+    return language.identified(docs, net, names).select(
+        "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License notices of each document that has one."""
+    return license_notices(read_table(spark, root, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and digest of the exactly matched personal data of each document, and all spans found."""
+    counts = [F.size(F.filter("exact", lambda s, k=k: s.startswith(k + ":"))).cast("long").alias(f"n_{k}") for k in KINDS]
+    return personal_data(read_table(spark, root, "documents")).select(
+        "doc_id",
+        *counts,
+        F.sha2(F.array_join("exact", ",").cast("binary"), 256).alias("base_sha256"),
+        F.array_join("spans", ",").alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document, learned from four fifths of the labels."""
+    docs = read_table(spark, root, "documents")
+    model = toxicity.learned(docs, read_table(spark, root, "labels").where(_fold(5) != 0))
+    return toxicity.scored(docs, model).select(
+        "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

@@ -60,9 +60,13 @@ def word_spans(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each word, and for each row where its words start (one more at the end)."""
+def word_hashes(texts: pa.Array, read_as: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each word, and for each row where its words start (one more at the end).
+
+    `read_as` gives the byte to read for each of the 256.
+    """
     data, borders = text_bytes(texts)
+    data = data if read_as is None else read_as[data]
     starts, ends = word_spans(data, borders)
     powers = np.cumprod(np.full(len(data) + 1, _BASE))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[data] * powers[: len(data)])])
