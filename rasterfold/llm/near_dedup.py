@@ -158,7 +158,8 @@ def near_classes(
     )
     links = []
     while True:
-        order = F.struct(F.xxhash64("key", "node").alias("order"), F.col("node").alias("lead"), F.col("class").alias("lead_class"))
+        # One random order for all buckets: those of one group mostly share their leader.
+        order = F.struct(F.xxhash64("node").alias("order"), F.col("node").alias("lead"), F.col("class").alias("lead_class"))
         leaders = stored(
             members.groupBy("key")
             .agg(F.min(order).alias("first"), F.min("class").alias("low"), F.max("class").alias("high"))
