@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rasterfold.llm.common import GAP, WORD, let
 
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 1000
 WINDOW_WORDS = 8
 
 
@@ -103,7 +103,9 @@ def judged(docs: DataFrame, checks: dict[str, Column] | None = None, sample_rows
     and blank texts fail. Other columns of `docs` are ignored.
     """
     checks = rules() if checks is None else checks
-    sample = measured(docs.limit(sample_rows)).persist()
+    # take() reads as few files as it needs; a limit inside a plan would read rows of every file.
+    rows = docs.select("doc_id", "text").take(sample_rows)
+    sample = measured(docs.sparkSession.createDataFrame(rows, docs.select("doc_id", "text").schema)).persist()
     order = cascade_order(sample, checks)
     sample.unpersist()
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
