@@ -80,10 +80,13 @@ def licenses(spark: SparkSession, root: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Counts and digest of the exactly matched personal data of each document, and all spans found."""
-    counts = [F.size(F.filter("exact", lambda s, k=k: s.startswith(k + ":"))).cast("long").alias(f"n_{k}") for k in KINDS]
+
+    def count(kind: str):
+        return F.size(F.filter("exact", lambda s: s.startswith(kind + ":"))).cast("long").alias(f"n_{kind}")
+
     return personal_data(read_table(spark, root, "documents")).select(
         "doc_id",
-        *counts,
+        *map(count, KINDS),
         F.sha2(F.array_join("exact", ",").cast("binary"), 256).alias("base_sha256"),
         F.array_join("spans", ",").alias("spans"),
     )
