@@ -12,8 +12,8 @@ arrival per shingle.
 Candidates. Texts that agree in all components of a band share a bucket. Texts
 with the same words are one node from the start. No bucket is expanded into
 pairs: each picks a random leader, which is compared with the others. What is
-similar joins one class; buckets that still hold several classes pick a new
-leader from the rest, until a round finds no further link.
+similar joins one class; buckets that still hold several classes pick new
+leaders from the rest, until a round finds no further link.
 
 Verification. A link needs a Jaccard similarity of the two sets of shingles of
 at least the threshold. Classes are the connected components of the links.
@@ -37,6 +37,8 @@ WIDTH = 5
 SIMILARITY = 0.8
 #: A pair at 0.8 shares a bucket with probability 1 - (1 - 0.8 ** 4) ** 20 = 0.99997.
 BANDS, BAND_ROWS = 20, 4
+#: Leaders that a bucket has in each round after the first.
+LEADERS = 4
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
 
@@ -156,33 +158,35 @@ def near_classes(
         .mapInArrow(partial(_sets, width=width), "node long, items array<long>")
         .dropDuplicates(["node"])
     )
-    links = []
+    links, picks = None, 1
     while True:
-        # One random order for all buckets: those of one group mostly share their leader.
-        order = F.struct(F.xxhash64("node").alias("order"), F.col("node").alias("lead"), F.col("class").alias("lead_class"))
+        # All buckets use the same random orders, so those of one group mostly share their leaders.
+        leads = [F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("order"), "node", "class")) for k in range(picks)]
         leaders = stored(
             members.groupBy("key")
-            .agg(F.min(order).alias("first"), F.min("class").alias("low"), F.max("class").alias("high"))
+            .agg(F.array(*leads).alias("leads"), F.min("class").alias("low"), F.max("class").alias("high"))
             .where("low < high")
-            .select("key", "first.lead", "first.lead_class")
+            .select("key", F.array_distinct("leads").alias("leads"))
         )
         led = members.join(leaders, "key")
-        pairs = led.where("class != lead_class").select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b"))
-        found = stored(_links(pairs.distinct(), sets, similarity))
+        pairs = led.select("node", "class", F.explode("leads").alias("lead")).where("class != lead.class")
+        pairs = pairs.select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
+        found = stored(_links(pairs, sets, similarity))
         if found.isEmpty():
             break
-        links.append(found)
-        known = links[0]
-        for more in links[1:]:
-            known = known.unionByName(more)
-        classes = stored(component_roots(known).select(F.col("v").alias("node"), F.col("comp").alias("root")))
-        members = stored(
-            led.where("node != lead")
-            .join(classes, "node", "left")
-            .select("key", "node", F.coalesce("root", "node").alias("class"))
-        )
+        links = found if links is None else links.unionByName(found)
+        # Between rounds a text takes the smallest class among its links; components are found once, at the end.
+        ends = found.select(F.col("a").alias("node"), "a").unionByName(found.select(F.col("b").alias("node"), "a"))
+        lower = stored(ends.groupBy("node").agg(F.min("a").alias("near")))
+        top = lower.select(F.col("node").alias("near"), F.col("near").alias("far"))
+        lower = lower.join(top, "near", "left").select("node", F.least("near", "far").alias("near"))
+        rest = led.where(~F.array_contains(F.col("leads.node"), F.col("node"))).select("key", "node", "class")
+        members = stored(rest.join(lower, "node", "left").select("key", "node", F.least("class", "near").alias("class")))
+        picks = LEADERS
+    if links is not None:
+        classes = stored(component_roots(links).select(F.col("v").alias("node"), F.col("comp").alias("root")))
     rooted = same
-    if links:
+    if links is not None:
         rooted = same.join(classes, "node", "left").select("text_a", "text_b", F.coalesce("root", "node").alias("node"))
     placed = stored(
         signed.join(stored(rooted), ["text_a", "text_b"], "left").select(
