@@ -11,9 +11,10 @@ arrival per shingle.
 
 Candidates. Texts that agree in all components of a band share a bucket. Texts
 with the same words are one node from the start. No bucket is expanded into
-pairs: each picks a random leader, which is compared with the others. What is
-similar joins one class; buckets that still hold several classes pick new
-leaders from the rest, until a round finds no further link.
+pairs: each picks a random leader. First each text is compared with one leader
+of its buckets, which joins most of a large group. Buckets that still hold
+several classes then compare their leader with all texts of other classes and
+pick the next from the rest, until a round finds no further link.
 
 Verification. A link needs a Jaccard similarity of the two sets of shingles of
 at least the threshold. Classes are the connected components of the links.
@@ -37,8 +38,6 @@ WIDTH = 5
 SIMILARITY = 0.8
 #: A pair at 0.8 shares a bucket with probability 1 - (1 - 0.8 ** 4) ** 20 = 0.99997.
 BANDS, BAND_ROWS = 20, 4
-#: Leaders that a bucket has in each round after the first.
-LEADERS = 4
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
 
@@ -158,21 +157,23 @@ def near_classes(
         .mapInArrow(partial(_sets, width=width), "node long, items array<long>")
         .dropDuplicates(["node"])
     )
-    links, picks = None, 1
+    links, first = None, True
     while True:
-        # All buckets use the same random orders, so those of one group mostly share their leaders.
-        leads = [F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("order"), "node", "class")) for k in range(picks)]
+        # All buckets use one random order, so those of one group mostly share their leader.
+        lead = F.min(F.struct(F.xxhash64("node").alias("order"), "node", "class")).alias("lead")
         leaders = stored(
             members.groupBy("key")
-            .agg(F.array(*leads).alias("leads"), F.min("class").alias("low"), F.max("class").alias("high"))
+            .agg(lead, F.min("class").alias("low"), F.max("class").alias("high"))
             .where("low < high")
-            .select("key", F.array_distinct("leads").alias("leads"))
+            .select("key", "lead")
         )
         led = members.join(leaders, "key")
-        pairs = led.select("node", "class", F.explode("leads").alias("lead")).where("class != lead.class")
+        pairs = led.where("class != lead.class").select("node", "lead")
+        if first:  # one comparison for each text joins most of a large group
+            pairs = pairs.groupBy("node").agg(F.min("lead").alias("lead"))
         pairs = pairs.select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
         found = stored(_links(pairs, sets, similarity))
-        if found.isEmpty():
+        if found.isEmpty() and not first:
             break
         links = found if links is None else links.unionByName(found)
         # Between rounds a text takes the smallest class among its links; components are found once, at the end.
@@ -180,13 +181,13 @@ def near_classes(
         lower = stored(ends.groupBy("node").agg(F.min("a").alias("near")))
         top = lower.select(F.col("node").alias("near"), F.col("near").alias("far"))
         lower = lower.join(top, "near", "left").select("node", F.least("near", "far").alias("near"))
-        rest = led.where(~F.array_contains(F.col("leads.node"), F.col("node"))).select("key", "node", "class")
+        # A leader leaves its bucket once all others there have been compared with it.
+        rest = (led if first else led.where("node != lead.node")).select("key", "node", "class")
         members = stored(rest.join(lower, "node", "left").select("key", "node", F.least("class", "near").alias("class")))
-        picks = LEADERS
-    if links is not None:
-        classes = stored(component_roots(links).select(F.col("v").alias("node"), F.col("comp").alias("root")))
+        first = False
     rooted = same
-    if links is not None:
+    if not links.isEmpty():
+        classes = stored(component_roots(links).select(F.col("v").alias("node"), F.col("comp").alias("root")))
         rooted = same.join(classes, "node", "left").select("text_a", "text_b", F.coalesce("root", "node").alias("node"))
     placed = stored(
         signed.join(stored(rooted), ["text_a", "text_b"], "left").select(
