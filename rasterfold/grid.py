@@ -51,7 +51,9 @@ class Grid:
 
     def mesh_lat(self, idx: Column) -> Column:
         """Latitude of mesh row idx, both box edges included."""
-        return F.lit(self.lat_min) + idx * F.lit(self.lat_span) / F.lit(self.ny - 1)
+        inner = F.lit(self.lat_min) + idx * F.lit(self.lat_span) / F.lit(self.ny - 1)
+        # The sum can miss the far edge by a rounding step.
+        return F.when(idx == self.ny - 1, F.lit(self.lat_max)).otherwise(inner)
 
     def cell_lon(self, x: Column) -> Column:
         """Longitude of a (possibly fractional) column index for outlines."""

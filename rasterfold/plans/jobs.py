@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from rasterfold.sinks.store import StateStore
 from rasterfold.sources import scenes as sc
 from rasterfold.sources.state import (
     Manifest,
+    DamagedStateError,
     StateMissingError,
     blank_state,
     check_grid,
@@ -63,18 +65,28 @@ class FoldResult:
     updated: bool
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds a table folder or file at `path`."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def load_state(
     spark: SparkSession,
     pixels_path: str | None,
     manifest_path: str | None,
     grid: Grid = ALPS_300M,
     allow_blank: bool = False,
-    check_domain: bool = False,
 ) -> StateInput:
     """Load a saved state (pixels + manifest), or an all-unknown grid when allowed.
 
-    A missing part raises StateMissingError unless `allow_blank`; a grid
-    mismatch raises before anything is folded.
+    A missing part raises StateMissingError unless `allow_blank` and no part
+    exists. A damaged manifest, a grid mismatch or any problem of the raster
+    (a value other than -1, 0 and 1, a missing, repeated or outside cell)
+    raises before anything is folded.
     """
     try:
         if pixels_path is None or manifest_path is None:
@@ -82,12 +94,12 @@ def load_state(
         manifest = read_manifest_table(spark, manifest_path)
         pixels = read_pixels(spark, pixels_path)
     except StateMissingError:
-        if not allow_blank:
+        if not allow_blank or any(p is not None and exists(spark, p) for p in (pixels_path, manifest_path)):
             raise
         return StateInput(blank_state(spark, grid), Manifest(grid.grid_id, grid.nx, grid.ny, None))
     check_grid(manifest, grid)
-    if check_domain and not domain_problems(pixels, grid).isEmpty():
-        raise ValueError("the state raster has domain problems; run the domain check")
+    if not domain_problems(pixels, grid).isEmpty():
+        raise DamagedStateError("the state raster has domain problems; run the domain check")
     return StateInput(pixels, manifest)
 
 

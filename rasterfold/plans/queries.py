@@ -223,12 +223,12 @@ def state_load_check(spark: SparkSession, root: str) -> DataFrame:
     try:
         m = st.read_manifest_table(spark, t.path("state_manifest"))
         manifest_ok = True
-    except st.StateMissingError:
+    except (st.StateMissingError, st.DamagedStateError):
         m, manifest_ok = st.Manifest(None, None, None, None), False
     try:
         pixels = st.read_pixels(spark, t.path("snow_state"))
         pixels_ok = True
-    except st.StateMissingError:
+    except (st.StateMissingError, st.DamagedStateError):
         pixels, pixels_ok = None, False
     cells = problems = None
     if pixels_ok:

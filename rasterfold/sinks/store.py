@@ -5,11 +5,12 @@ Layout under the store folder:
   manifest/version=<N>/      one manifest row naming the pixel folder of version N
 
 Pixels are written first, the manifest last; a manifest folder is committed
-by Spark's output committer as a whole, and "errorifexists" makes two writers
-of the same version fail instead of both winning. Readers take the highest
+by Spark's output committer as a whole, and a committed version is never
+written again. Readers take the highest
 manifest version, so a stop before the manifest leaves the previous version
 current, and a stopped attempt's pixel folder is simply never referenced.
-The state being read is never overwritten.
+The state being read is never overwritten. A stopped manifest write leaves a
+folder without a row; the next write of that version commits its row there.
 """
 
 from __future__ import annotations
@@ -54,7 +55,13 @@ class StateStore:
 
     def current(self) -> Manifest | None:
         """Manifest of the highest committed version, or None for an empty store."""
+        return self.before(None)
+
+    def before(self, version: int | None) -> Manifest | None:
+        """Manifest of the highest committed version below `version`, if any."""
         m = self.manifests()
+        if m is not None and version is not None:
+            m = m.where(F.col("version") < version)
         if m is None:
             return None
         rows = m.orderBy(F.col("version").desc()).limit(1).collect()
@@ -88,6 +95,9 @@ class StateStore:
         folders are never changed after they are written, so sharing one is safe.
         """
         version = previous_version + 1
+        committed = self.current()
+        if committed is not None and committed.version >= version:
+            raise FileExistsError(f"state version {version} is already committed below {self.root}")
         if reuse_pixels is not None:
             path = reuse_pixels
         else:
@@ -103,7 +113,7 @@ class StateStore:
             evidence_path = f"{self.root}/evidence/v{version}-{uuid.uuid4().hex[:12]}"
             evidence.write.mode("errorifexists").parquet(evidence_path)
         row = [(grid_id, nx, ny, state_ts, path, mark, batch_id, evidence_path)]
-        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.manifest_root}/version={version}"
         )
         return Manifest(grid_id, nx, ny, state_ts, version, path, mark, batch_id, evidence_path)

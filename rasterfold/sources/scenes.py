@@ -104,15 +104,14 @@ def _content_checks(
 ) -> DataFrame:
     """Add 'no_pixels' and 'bad_axis' to rows that passed the listing checks.
 
-    The pixel table is touched only through its scene_id column and only for the
-    candidate scenes (a semi join, which becomes partition pruning when the pixel
-    table is partitioned by scene).
+    The pixel table is touched only through its scene_id column, and each task
+    sends one row per scene on, however many pixels the scene has.
     """
     ids = candidates.where(F.col("reason").isNull()).select("scene_id").distinct()
     present = (
         pixels.select("scene_id")
-        .join(ids, "scene_id", "left_semi")
         .distinct()
+        .join(ids, "scene_id", "left_semi")
         .withColumn("has_pixels", F.lit(True))
     )
     axes = axis_orientation(

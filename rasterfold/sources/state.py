@@ -16,6 +16,10 @@ class StateMissingError(FileNotFoundError):
     """The saved state lacks its manifest or its pixel table."""
 
 
+class DamagedStateError(ValueError):
+    """A saved state exists but cannot be trusted: its manifest or its raster is not valid."""
+
+
 class GridMismatchError(ValueError):
     """A raster or manifest does not describe the expected grid."""
 
@@ -38,6 +42,8 @@ def read_parquet_or_missing(spark: SparkSession, path: str, schema=None) -> Data
     try:
         df = reader.parquet(path)
     except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise DamagedStateError(f"unreadable state part {path}: {e}") from None
         raise StateMissingError(f"missing state part {path}: {e}") from None
     return df
 
@@ -61,7 +67,7 @@ def read_manifest_table(spark: SparkSession, path: str) -> Manifest:
     """The manifest row of a state given as a single table (version 0)."""
     rows = read_parquet_or_missing(spark, path, STATE_MANIFEST).limit(2).collect()
     if len(rows) != 1:
-        raise StateMissingError(f"manifest {path} must hold exactly one row, found {len(rows)}")
+        raise DamagedStateError(f"manifest {path} must hold exactly one row, found {len(rows)}")
     return manifest_from_row(rows[0])
 
 

@@ -47,14 +47,15 @@ class PublishingFold:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.fold.store
-        before = store.current()
-        old_state = self.fold.base_state if before is None else store.read_pixels(before)
         self.fold(batch, batch_id)
         after = store.current()
         if after is None or after.batch_id != batch_id:
             return
         if self._published(batch_id + 1):
             return
+        # A replayed batch finds its own version committed; what counts is the one before it.
+        before = store.before(after.version)
+        old_state = self.fold.base_state if before is None else store.read_pixels(before)
         new_state = store.read_pixels(after)
         if state_change(old_state, new_state).isEmpty():
             return
