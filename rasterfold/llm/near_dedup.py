@@ -27,7 +27,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rasterfold.llm.common import fresh, stored
@@ -121,6 +121,12 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(both >= similarity * (F.size("x") + F.size("y") - both)).select("a", "b")
 
 
+def _smallest(links: DataFrame, value: Column) -> DataFrame:
+    """near: the smallest `value` among the links (a, b) of each node."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), value.alias("value"))
+    return ends.groupBy("node").agg(F.min("value").alias("near"))
+
+
 def near_classes(
     docs: DataFrame, width: int = WIDTH, similarity: float = SIMILARITY, bands: int = BANDS, band_rows: int = BAND_ROWS
 ) -> DataFrame:
@@ -176,11 +182,11 @@ def near_classes(
         if found.isEmpty() and not first:
             break
         links = found if links is None else links.unionByName(found)
-        # Between rounds a text takes the smallest class among its links; components are found once, at the end.
-        ends = found.select(F.col("a").alias("node"), "a").unionByName(found.select(F.col("b").alias("node"), "a"))
-        lower = stored(ends.groupBy("node").agg(F.min("a").alias("near")))
-        top = lower.select(F.col("node").alias("near"), F.col("near").alias("far"))
-        lower = lower.join(top, "near", "left").select("node", F.least("near", "far").alias("near"))
+        # Between rounds a text takes the smallest one within two links; components are found once, at the end.
+        lower = stored(_smallest(found, F.col("a")))
+        near = found.join(lower.select(F.col("node").alias("a"), F.col("near").alias("x")), "a")
+        near = near.join(lower.select(F.col("node").alias("b"), F.col("near").alias("y")), "b")
+        lower = stored(_smallest(near, F.least("x", "y")))
         # A leader leaves its bucket once all others there have been compared with it.
         rest = (led if first else led.where("node != lead.node")).select("key", "node", "class")
         members = stored(rest.join(lower, "node", "left").select("key", "node", F.least("class", "near").alias("class")))
