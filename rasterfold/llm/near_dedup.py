@@ -11,10 +11,11 @@ arrival per shingle.
 
 Candidates. Texts that agree in all components of a band share a bucket. Texts
 with the same words are one node from the start. No bucket is expanded into
-pairs: each picks a random leader. First each text is compared with one leader
-of its buckets, which joins most of a large group. Buckets that still hold
-several classes then compare their leader with all texts of other classes and
-pick the next from the rest, until a round finds no further link.
+pairs: it has a leader, its text with the most company over all buckets. In a
+large group that is a text with few edits, which is similar to most others and
+leads most of their buckets. First each text is compared with one leader only;
+then leaders are compared with all texts of other classes in their buckets and
+make room for the next, until a round finds no further link.
 
 Verification. A link needs a Jaccard similarity of the two sets of shingles of
 at least the threshold. Classes are the connected components of the links.
@@ -27,10 +28,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rasterfold.llm.common import fresh, stored
+from rasterfold.llm.common import fresh, let, stored
 from rasterfold.llm.shingles import mixed, shingles, slices, word_hashes
 from rasterfold.operators.components import component_roots
 
@@ -114,17 +115,24 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
 
 
 def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Those of `pairs` (a, b) whose sets are similar enough."""
+    """Those of `pairs` (node, lead) whose sets are similar enough.
+
+    The set of a text travels to its leader, so that a leader's own set is sent
+    once, however many texts it leads.
+    """
     one = sets.select(F.col("node").alias("a"), F.col("items").alias("x"))
     two = sets.select(F.col("node").alias("b"), F.col("items").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    return pairs.join(one, "a").join(two, "b").where(both >= similarity * (F.size("x") + F.size("y") - both)).select("a", "b")
+    met = pairs.withColumns({"a": F.col("node.id"), "b": F.col("lead.node.id")}).join(one, "a").join(two, "b")
+    alike = let(F.size(F.array_intersect("x", "y")), lambda n: n >= similarity * (F.size("x") + F.size("y") - n))
+    return met.where(alike).select("node", "class", "lead")
 
 
-def _smallest(links: DataFrame, value: Column) -> DataFrame:
-    """near: the smallest `value` among the links (a, b) of each node."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), value.alias("value"))
-    return ends.groupBy("node").agg(F.min("value").alias("near"))
+def _lower(links: DataFrame) -> DataFrame:
+    """near: the first class within two links of each linked node."""
+    ends = F.explode(F.array("node", "lead.node")).alias("node")
+    near = links.select(ends, F.least("class", "lead.class").alias("near")).groupBy("node").agg(F.min("near").alias("near"))
+    onward = near.select(F.col("node").alias("near"), F.col("near").alias("next"))
+    return near.join(onward, "near", "left").select("node", F.least("near", "next").alias("near"))
 
 
 def near_classes(
@@ -152,44 +160,44 @@ def near_classes(
         worded.join(same.withColumnRenamed("node", "doc_id"), ["text_a", "text_b", "doc_id"], "left_semi")
         .select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
     )
-    crowded = stored(
-        buckets.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
+    crowded = (
+        buckets.groupBy("key")
+        .agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
+        .where("low < high")
+        .select("key", "n")
     )
-    members = stored(buckets.join(crowded, "key").select("key", "node", F.col("node").alias("class")))
-    wanted = members.select("node").distinct()
+    shared = stored(buckets.join(crowded, "key"))
+    # Nodes sort by company, the most first; a class is named by its first node.
+    ranked = shared.groupBy("node").agg(F.struct((-F.sum("n")).alias("company"), F.col("node").alias("id")).alias("ranked"))
+    members = stored(shared.join(ranked, "node").select("key", F.col("ranked").alias("node"), F.col("ranked").alias("class")))
     sets = stored(
         docs.select(F.col("doc_id").alias("node"), "text")
-        .join(wanted, "node", "left_semi")
+        .join(shared.select("node").distinct(), "node", "left_semi")
+        .groupBy("node")
+        .agg(F.min("text").alias("text"))
         .mapInArrow(partial(_sets, width=width), "node long, items array<long>")
-        .dropDuplicates(["node"])
     )
     links, first = None, True
     while True:
-        # All buckets use one random order, so those of one group mostly share their leader.
-        lead = F.min(F.struct(F.xxhash64("node").alias("order"), "node", "class")).alias("lead")
-        leaders = stored(
+        leaders = (
             members.groupBy("key")
-            .agg(lead, F.min("class").alias("low"), F.max("class").alias("high"))
+            .agg(F.min(F.struct("node", "class")).alias("lead"), F.min("class").alias("low"), F.max("class").alias("high"))
             .where("low < high")
             .select("key", "lead")
         )
-        led = members.join(leaders, "key")
-        pairs = led.where("class != lead.class").select("node", "lead")
+        led = stored(members.join(leaders, "key"))
+        pairs = led.where("class != lead.class").select("node", "class", "lead")
         if first:  # one comparison for each text joins most of a large group
-            pairs = pairs.groupBy("node").agg(F.min("lead").alias("lead"))
-        pairs = pairs.select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
-        found = stored(_links(pairs, sets, similarity))
+            pairs = pairs.groupBy("node", "class").agg(F.min("lead").alias("lead"))
+        found = stored(_links(pairs.distinct(), sets, similarity))
         if found.isEmpty() and not first:
             break
-        links = found if links is None else links.unionByName(found)
-        # Between rounds a text takes the smallest one within two links; components are found once, at the end.
-        lower = stored(_smallest(found, F.col("a")))
-        near = found.join(lower.select(F.col("node").alias("a"), F.col("near").alias("x")), "a")
-        near = near.join(lower.select(F.col("node").alias("b"), F.col("near").alias("y")), "b")
-        lower = stored(_smallest(near, F.least("x", "y")))
+        ends = found.select(F.least("node.id", "lead.node.id").alias("a"), F.greatest("node.id", "lead.node.id").alias("b"))
+        links = ends if links is None else links.unionByName(ends)
         # A leader leaves its bucket once all others there have been compared with it.
         rest = (led if first else led.where("node != lead.node")).select("key", "node", "class")
-        members = stored(rest.join(lower, "node", "left").select("key", "node", F.least("class", "near").alias("class")))
+        # Classes between rounds only save comparisons; components are found once, at the end.
+        members = stored(rest.join(_lower(found), "node", "left").select("key", "node", F.least("class", "near").alias("class")))
         first = False
     rooted = same
     if not links.isEmpty():
