@@ -175,14 +175,18 @@ def ring_members(segs: DataFrame, width: int) -> DataFrame:
 
 
 def ring_table(members: DataFrame) -> DataFrame:
-    """comp, ring_key, ring, L, area2: one row per ring; ring 0 is the outer ring.
+    """comp, ring_key, ring, L, area2, cells2: one row per ring; ring 0 is the outer ring.
 
     area2 is the shoelace sum in doubled coordinates (8 x signed area). With
     rows counted downwards, outer rings come out negative and holes positive.
+    cells2 is twice the number of cells inside the ring (negative for a hole):
+    each segment that starts on a vertical line through cell centres crosses
+    that column once, and the crossings' heights differ by the cells between.
     """
     rings = members.groupBy("comp", "ring_key").agg(
         F.first("L").alias("L"),
         F.sum(F.col("x0") * F.col("y1") - F.col("x1") * F.col("y0")).alias("area2"),
+        F.sum(F.when(F.col("x0") % 2 == 0, F.signum(F.col("x1") - F.col("x0")) * F.col("y0")).otherwise(0)).alias("cells2"),
     )
     w = Window.partitionBy("comp").orderBy((F.col("area2") < 0).desc(), F.col("ring_key"))
     return rings.withColumn("ring", (F.row_number().over(w) - 1).cast("int"))
@@ -205,12 +209,12 @@ def ring_points(members: DataFrame, rings: DataFrame) -> DataFrame:
 
 
 def ring_summary(rings: DataFrame) -> DataFrame:
-    """Per patch: rings, holes, segments and enclosed area (holes subtracted), in cells."""
+    """Per patch: rings, holes, segments and the cells its rings enclose (holes subtracted)."""
     return rings.groupBy("comp").agg(
         F.count("*").alias("rings"),
         (F.count("*") - 1).alias("holes"),
         F.sum("L").alias("segments"),
-        (-F.sum("area2") / 8.0).alias("area"),
+        (F.sum("cells2") / 2.0).alias("area"),
     )
 
 
@@ -223,7 +227,7 @@ def area_check(labels: DataFrame, rings: DataFrame) -> DataFrame:
     """
     cells = labels.groupBy("comp").agg(F.count("*").alias("cells"))
     quads = quad_cases(labels).groupBy("comp").agg(F.sum(case_area(F.col("case"))).alias("quad_area"))
-    traced = ring_summary(rings).select("comp", "rings", F.col("area").alias("ring_area"))
+    traced = rings.groupBy("comp").agg(F.count("*").alias("rings"), (-F.sum("area2") / 8.0).alias("ring_area"))
     j = cells.join(quads, "comp", "left").join(traced, "comp", "left")
     same = F.coalesce(F.abs(F.col("ring_area") - F.col("quad_area")) < F.lit(1e-6), F.lit(False))
     return j.select("comp", "cells", "rings", "ring_area", "quad_area", same.alias("equal"))

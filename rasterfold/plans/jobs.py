@@ -7,9 +7,12 @@ version, writing GeoJSON, writing the catalog last.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,6 +180,11 @@ def _apply(
     return FoldResult(store.read_pixels(m), m, int(summary["n"]), True)
 
 
+def _attempt(root: str, state: StateInput) -> str:
+    """A folder below `root` for one attempt at the version after `state`."""
+    return f"{root.rstrip('/')}/v{state.manifest.version + 1}-{uuid.uuid4().hex[:12]}"
+
+
 def fold_job(
     spark: SparkSession,
     inputs: SceneInputs,
@@ -190,23 +198,30 @@ def fold_job(
 
     With no selected scene nothing is written and the state stays as it was.
     The new state time is the largest selected ts. With `quarantine_path`,
-    the rejected listed paths of the run's time window are written there with
-    their reason.
+    the rejected listed paths of the run's time window are written below it
+    with their reason, in a folder of this run.
     """
     check_grid(state.manifest, grid)
     chosen, rejected = sc.select_and_reject(
         inputs.files, inputs.pixels, inputs.lat, inputs.lon, state.manifest.state_ts, max_date_to_epoch(max_date)
     )
     if quarantine_path is not None:
-        rejected.write.mode("errorifexists").parquet(quarantine_path)
+        rejected.write.parquet(_attempt(quarantine_path, state))
     return _apply(spark, inputs, state, chosen, store, grid, keep_time_order=False)
 
 
-def explicit_scenes_accepted(inputs: SceneInputs, explicit: DataFrame) -> DataFrame:
-    """Accepted explicit scenes that are also valid scenes: path, scene_id, ts, rank."""
-    checked = sc.explicit_scene_check(explicit, inputs.files).where("accepted").select("path").distinct()
-    valid = sc.valid_scenes(inputs.files, inputs.pixels, inputs.lat, inputs.lon)
-    return sc.with_rank(valid.join(checked, "path", "left_semi"))
+def explicit_scenes(inputs: SceneInputs, explicit: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(chosen, report): the given scenes that can be folded, and each given path with accepted and reason.
+
+    A path is refused by its name or listing, or because its scene has no
+    pixels or a bad axis.
+    """
+    listed = inputs.files.join(explicit.select("path").distinct(), "path", "left_semi")
+    chosen, rejected = sc.select_and_reject(listed, inputs.pixels, inputs.lat, inputs.lon, None, None)
+    faults = rejected.select("path", F.col("reason").alias("fault"))
+    report = sc.explicit_scene_check(explicit, inputs.files).join(faults, "path", "left")
+    reason = F.coalesce("reason", "fault")
+    return chosen, report.select("position", "path", "ts", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
 def explicit_update(
@@ -221,12 +236,12 @@ def explicit_update(
     """Fold an operator-given scene list regardless of state time or max date.
 
     Bad paths are skipped, not fatal; with `report_path` each given path is
-    written there with accepted and its reason.
+    written below it with accepted and its reason, in a folder of this run.
     """
     check_grid(state.manifest, grid)
+    chosen, report = explicit_scenes(inputs, explicit)
     if report_path is not None:
-        sc.explicit_scene_check(explicit, inputs.files).write.mode("errorifexists").parquet(report_path)
-    chosen = explicit_scenes_accepted(inputs, explicit)
+        report.write.parquet(_attempt(report_path, state))
     return _apply(spark, inputs, state, chosen, store, grid, keep_time_order=False)
 
 
@@ -275,13 +290,14 @@ class Published:
     geojson_path: str
     url: str
     catalog_version: int
+    document: str
 
 
 def publish(
     spark: SparkSession,
     features: DataFrame | None,
     state_ts: float | None,
-    old_catalog: DataFrame,
+    old_catalog: DataFrame | None,
     catalog_store: cat.CatalogStore,
     geojson_root: str,
     base_url: str,
@@ -291,16 +307,19 @@ def publish(
     wipe: bool = False,
     backup_root: str | None = None,
 ) -> Published:
-    """Write the GeoJSON FeatureCollection, then the catalog with one new entry.
+    """Write the GeoJSON FeatureCollection, then the catalog with one new entry and its JSON document.
 
     Refused when the run folded nothing new unless `allow_without_update`.
     With `wipe`, the old catalog is first copied to the first free backup slot
-    (1..100) and the new catalog holds only the new entry.
+    (1..100) and the new catalog holds only the new entry; an `old_catalog` of
+    None stands for one that cannot be read, which only a wipe accepts.
     """
     if features is None:
         raise ValueError("outlines were not computed")
     if not updated and not allow_without_update:
         raise NoUpdateError("no new scene was folded; publishing refused")
+    if old_catalog is None and not wipe:
+        raise ValueError("the old catalog cannot be read; only a wipe starts a new one")
     name = geojson_name(spark, state_ts, prefix)
     gpath = f"{geojson_root.rstrip('/')}/{name}"
     geojson.write_feature_collection(features, gpath)
@@ -310,14 +329,28 @@ def publish(
     if wipe:
         if backup_root is None:
             raise ValueError("wiping needs a backup folder")
-        slot = first_free(spark, backup_root, "backup", limit=100)
-        old_catalog.write.mode("errorifexists").parquet(f"{backup_root.rstrip('/')}/backup-{slot}")
+        if old_catalog is not None:
+            slot = first_free(spark, backup_root, "backup", limit=100)
+            old_catalog.write.parquet(f"{backup_root.rstrip('/')}/backup-{slot}")
         new_catalog = cat.append(spark.createDataFrame([], "id long, datetime double, url string"), entry, top=0)
     else:
         new_catalog = cat.append(old_catalog, entry)
     version = catalog_store.current_version() + 1
     catalog_store.write(new_catalog, version)
-    return Published(catalog_store.read(version), gpath, url, version)
+    published = catalog_store.read(version)
+    document = f"{geojson_root.rstrip('/')}/catalog-{version}.json"
+    cat.write_catalog_json(published, document, base_url, when)
+    return Published(published, gpath, url, version, document)
+
+
+def readable(catalog: Callable[[], DataFrame]) -> DataFrame | None:
+    """The catalog that `catalog` opens, or None where Spark cannot read its rows."""
+    try:
+        rows = catalog()
+        cat.max_id(rows)
+    except (PySparkException, Py4JJavaError):
+        return None
+    return rows
 
 
 def dry_run_root(spark: SparkSession, root: str) -> str:
@@ -351,11 +384,17 @@ def update_run(
 ) -> DataFrame:
     """A whole update: fold (searched or explicit scenes), save, filter, trace, publish.
 
-    Returns one summary row. A refused publication (nothing new folded) is
-    reported in `message`, not raised.
+    Runs with the same `run_root` continue from each other: the newest state
+    and catalog saved there replace the given ones. Returns one summary row. A
+    refused publication (nothing new folded) is reported in `message`, not
+    raised, and traces no outlines.
     """
     root = run_root.rstrip("/")
     store = StateStore(spark, f"{root}/state")
+    state = current_state(store, state)
+    live = cat.CatalogStore(spark, f"{root}/catalog")
+    if live.current_version() > 0:
+        old_catalog = live.read()
     if explicit is not None:
         r = explicit_update(spark, inputs, explicit, state, store, grid, report_path=f"{root}/explicit-report")
     else:
@@ -364,32 +403,32 @@ def update_run(
     url = None
     catalog_id = None
     message = "folded" if r.updated else "no new scene"
-    if not no_outlines:
+    refused = not no_publish and not r.updated and not allow_without_update
+    if refused and not no_outlines:
+        message += ", nothing published"
+    elif not no_outlines:
         out = outline_job(r.state, grid, snow_limit, nonsnow_limit)
         feats = out.features().checkpoint()
         features_n = feats.count()
         patches_n = features_n
         if not no_publish:
             pub_root = dry_run_root(spark, root) if dry_run else root
-            try:
-                p = publish(
-                    spark,
-                    feats,
-                    r.manifest.state_ts,
-                    old_catalog,
-                    cat.CatalogStore(spark, f"{pub_root}/catalog"),
-                    f"{pub_root}/geojson",
-                    base_url,
-                    r.updated,
-                    allow_without_update,
-                    wipe=wipe,
-                    backup_root=f"{root}/backups",
-                )
-                url = p.url
-                catalog_id = cat.max_id(p.catalog)
-                message = message + ", published"
-            except NoUpdateError as e:
-                message = message + f", {e}"
+            p = publish(
+                spark,
+                feats,
+                r.manifest.state_ts,
+                old_catalog,
+                cat.CatalogStore(spark, f"{pub_root}/catalog"),
+                f"{pub_root}/geojson",
+                base_url,
+                r.updated,
+                allow_without_update,
+                wipe=wipe,
+                backup_root=f"{root}/backups",
+            )
+            url = p.url
+            catalog_id = cat.max_id(p.catalog)
+            message += ", published"
     return spark.createDataFrame(
         [(r.manifest.state_ts, r.manifest.version, r.applied, r.updated, patches_n, features_n, catalog_id, url, message)],
         "state_ts double, version bigint, applied bigint, updated boolean, patches bigint, "

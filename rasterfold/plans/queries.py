@@ -195,8 +195,15 @@ def _fold_job(t: Tables, max_date: str | None = None) -> jobs.FoldResult:
 
 
 def fold_job(spark: SparkSession, root: str, max_date: str | None = None) -> DataFrame:
-    """Fold all valid scenes newer than the state into a new saved state version."""
-    return _fold_job(_open(spark, root), max_date).state
+    """Fold all valid scenes newer than the state into a new saved state version.
+
+    With a lasting work folder a run starts from the version saved last.
+    """
+    t = _open(spark, root)
+    run = session.job_dir(spark, "fold", root)
+    store = StateStore(spark, f"{run}/state")
+    state = jobs.current_state(store, _state(t))
+    return jobs.fold_job(spark, _inputs(t), state, store, GRID, max_date, quarantine_path=f"{run}/quarantine").state
 
 
 def state_value_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -494,17 +501,20 @@ def catalog_append(spark: SparkSession, root: str, pairs=None) -> DataFrame:
     return store.read(1)
 
 
-def _publish(spark: SparkSession, root: str, dry_run: bool = False, wipe: bool = False, catalog_readable: bool = True) -> DataFrame:
+def _publish(spark: SparkSession, root: str, dry_run: bool = False, wipe: bool = False) -> DataFrame:
+    """The catalog after publishing the outlines of the state under `root`.
+
+    Dry runs and backups are numbered in a folder that all runs over `root` share.
+    """
     t = _open(spark, root)
     m = st.read_manifest_table(spark, t.path("state_manifest"))
-    run = session.new_run_dir(spark, "publish")
-    old = t.snow_catalog if catalog_readable else spark.createDataFrame([], "id long, datetime double, url string")
-    base = jobs.catalog_base_url(old, BASE_URL_FALLBACK)
-    feats = _outlines(t).features()
-    out = jobs.dry_run_root(spark, run) if dry_run else run
+    shared = session.lasting_dir(spark, "publish", root)
+    old = jobs.readable(lambda: t.snow_catalog) if wipe else t.snow_catalog
+    base = BASE_URL_FALLBACK if old is None else jobs.catalog_base_url(old, BASE_URL_FALLBACK)
+    out = jobs.dry_run_root(spark, shared) if dry_run else session.job_dir(spark, "publish", root)
     p = jobs.publish(
         spark,
-        feats,
+        _outlines(t).features(),
         m.state_ts,
         old,
         cat.CatalogStore(spark, out + "/catalog"),
@@ -512,7 +522,7 @@ def _publish(spark: SparkSession, root: str, dry_run: bool = False, wipe: bool =
         base,
         updated=True,
         wipe=wipe,
-        backup_root=run + "/backups",
+        backup_root=shared + "/backups",
     )
     return p.catalog
 
@@ -530,23 +540,27 @@ def wipe_and_publish(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, root, wipe=True)
 
 
-def snow_map_update_run(spark: SparkSession, root: str, max_date: str | None = None) -> DataFrame:
-    """Fold, filter, trace and publish in one run; one summary row."""
+def snow_map_update_run(spark: SparkSession, root: str, max_date: str | None = None, explicit: bool = False) -> DataFrame:
+    """Fold, filter, trace and publish in one run; one summary row.
+
+    With `explicit` the scenes listed in explicit_scenes are folded, whatever
+    their time, else those newer than the state. With a lasting work folder a
+    run continues from the state and catalog that the one before saved.
+    """
     t = _open(spark, root)
-    run = session.new_run_dir(spark, "update")
-    r = jobs.update_run(
+    return jobs.update_run(
         spark,
         _inputs(t),
         jobs.load_state(spark, t.path("snow_state"), t.path("state_manifest"), GRID, allow_blank=True),
         t.snow_catalog,
-        run,
+        session.job_dir(spark, "update", root),
         GRID,
+        explicit=t.explicit_scenes if explicit else None,
         max_date=max_date,
         snow_limit=DEFAULT_LIMIT,
         nonsnow_limit=DEFAULT_LIMIT,
         base_url=jobs.catalog_base_url(t.snow_catalog, BASE_URL_FALLBACK),
     )
-    return r
 
 
 # --- RGBA images --------------------------------------------------------------------

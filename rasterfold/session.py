@@ -2,12 +2,14 @@
 
 All times in the data are UTC, so the session time zone is pinned to UTC.
 Intermediate tables that cut lineage go to the cluster's checkpoint folder
-(`spark.checkpoint.dir`); outputs of jobs go to a work folder below it unless
-`rasterfold.work.dir` names another one.
+(`spark.checkpoint.dir`). Set `rasterfold.work.dir` to a lasting folder to keep
+what jobs write, and to let each run continue from the one before. Without it,
+outputs go below the checkpoint folder and every run starts from its inputs.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -55,6 +57,16 @@ def work_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/rasterfold-work"
 
 
+def lasting_dir(spark: SparkSession, name: str, root: str) -> str:
+    """The folder that all runs of job `name` over the tables under `root` share."""
+    return f"{work_dir(spark)}/{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def job_dir(spark: SparkSession, name: str, root: str) -> str:
+    """The lasting folder of a job where a work folder is set, else a new one."""
+    return lasting_dir(spark, name, root) if spark.conf.get(WORK_DIR_CONF, None) else new_run_dir(spark, name)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder no earlier run has used, for one run of job `name`."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rasterfold.sinks.document import write_document
 from rasterfold.tables import CATALOG
 
 CATALOG_VERSION = "0.1"
@@ -81,8 +82,11 @@ class CatalogStore:
         return v.where(F.col("version") == version).select("id", "datetime", "url")
 
     def write(self, catalog: DataFrame, version: int) -> str:
+        """Commit `catalog` as `version`: one file, also where a stopped attempt left a folder without rows."""
+        if version <= self.current_version():
+            raise FileExistsError(f"catalog version {version} is already committed below {self.root}")
         path = f"{self.root}/version={version}"
-        catalog.select("id", "datetime", "url").write.mode("errorifexists").parquet(path)
+        catalog.select("id", "datetime", "url").coalesce(1).write.mode("append").parquet(path)
         return path
 
 
@@ -120,4 +124,4 @@ def write_catalog_json(catalog: DataFrame, path: str, bucket: str, updated: floa
             )
         ).alias("value")
     )
-    doc.coalesce(1).write.mode("errorifexists").text(path)
+    write_document(doc.coalesce(1), path)

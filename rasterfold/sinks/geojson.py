@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rasterfold.sinks.document import write_document
+
 COORDS = T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType())))
 FEATURE_SCHEMA = T.StructType(
     [
@@ -56,11 +58,11 @@ def file_name(state_ts: Column, prefix: str = "snowmap") -> Column:
 
 
 def write_feature_collection(feats: DataFrame, path: str) -> None:
-    """Write one FeatureCollection document as a single text file under `path`.
+    """Write one FeatureCollection document as the file `path`.
 
     Lines are the header, the features in comp order with separating commas,
-    and the footer; the output folder holds exactly one part file. The text
-    is bounded by the grid size (see feature_coordinates).
+    and the footer. The text is bounded by the grid size (see
+    feature_coordinates).
     """
     spark = feats.sparkSession
     body = feats.select(F.lit(1).alias("part"), "comp", "feature")
@@ -72,7 +74,7 @@ def write_feature_collection(feats: DataFrame, path: str) -> None:
         "part", "comp", F.when(F.col("_last"), F.col("feature")).otherwise(F.concat("feature", F.lit(","))).alias("feature")
     )
     lines = header.unionByName(body).unionByName(footer)
-    lines.repartition(1).sortWithinPartitions("part", "comp").select("feature").write.mode("errorifexists").text(path)
+    write_document(lines.repartition(1).sortWithinPartitions("part", "comp").select("feature"), path)
 
 
 def read_features(text: DataFrame, col: str = "feature") -> DataFrame:

@@ -75,9 +75,15 @@ class StateStore:
         except AnalysisException as e:
             raise StateMissingError(f"missing pixels {manifest.pixels_path}: {e}") from None
 
+    def write_evidence(self, evidence: DataFrame, version: int) -> str:
+        """Write the observations behind `version`; its manifest names the returned folder."""
+        path = f"{self.root}/evidence/v{version}-{uuid.uuid4().hex[:12]}"
+        evidence.write.mode("errorifexists").parquet(path)
+        return path
+
     def write_version(
         self,
-        pixels: DataFrame,
+        pixels: DataFrame | None,
         grid_id: str,
         nx: int,
         ny: int,
@@ -85,7 +91,7 @@ class StateStore:
         previous_version: int,
         mark: float | None = None,
         batch_id: int | None = None,
-        evidence: DataFrame | None = None,
+        evidence_path: str | None = None,
         reuse_pixels: str | None = None,
     ) -> Manifest:
         """Write pixels, then the manifest of version previous_version + 1.
@@ -108,10 +114,6 @@ class StateStore:
                 .write.mode("errorifexists")
                 .parquet(path)
             )
-        evidence_path = None
-        if evidence is not None:
-            evidence_path = f"{self.root}/evidence/v{version}-{uuid.uuid4().hex[:12]}"
-            evidence.write.mode("errorifexists").parquet(evidence_path)
         row = [(grid_id, nx, ny, state_ts, path, mark, batch_id, evidence_path)]
         self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.manifest_root}/version={version}"

@@ -347,7 +347,7 @@ def scene_footprints(lat: DataFrame, lon: DataFrame, grid: Grid) -> DataFrame:
 
 
 def arrivals(files: DataFrame, valid: DataFrame, late_hours: float = 72.0) -> DataFrame:
-    """Per UTC day of first listing: files, valid scenes, late ones and the largest lag."""
+    """Per UTC day with any listed path: files first listed then, valid scenes, late ones and the largest lag."""
     first = first_listing(files)
     v = valid.select("path", "ts", F.lit(True).alias("is_valid"))
     j = first.join(v, "path", "left")
@@ -357,8 +357,11 @@ def arrivals(files: DataFrame, valid: DataFrame, late_hours: float = 72.0) -> Da
         F.coalesce("is_valid", F.lit(False)).alias("is_valid"),
         F.when(F.col("is_valid"), lag_h).alias("lag_h"),
     )
+    # A day on which only known paths were listed again has a row of zeros.
+    again = files.where("modified is not null").select(F.to_date("modified").alias("day")).distinct()
+    j = j.where("day is not null").withColumn("first", F.lit(True)).unionByName(again, allowMissingColumns=True)
     return j.groupBy("day").agg(
-        F.count("*").alias("files"),
+        F.count("first").alias("files"),
         F.count_if("is_valid").alias("valid"),
         F.count_if(F.col("lag_h") > F.lit(late_hours)).alias("late"),
         F.max("lag_h").alias("max_lag_hours"),

@@ -1,14 +1,12 @@
 """Monitoring scene arrivals from the bucket listing read as a stream.
 
-Each micro-batch of listing rows is merged into a table of first listing
-times per path (min of modified is associative, so batches can come in any
-split); the day summary is then a batch aggregation over that table.
+Each micro-batch of listing rows adds its first listing times per path and day
+to a log (min of modified is associative, so batches can come in any split);
+the day summary is then a batch aggregation over that log.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,39 +16,29 @@ from rasterfold.tables import SCENE_FILES
 
 
 class FirstListing:
-    """foreachBatch handler keeping path -> first modified, committed by a manifest per batch."""
+    """foreachBatch handler that logs when each path was first listed on each UTC day.
+
+    A batch only adds its own rows. A repeated batch adds them again, which
+    changes no minimum.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.log = f"{root.rstrip('/')}/first"
 
-    def committed(self):
-        try:
-            m = self.spark.read.parquet(f"{self.root}/manifest")
-        except AnalysisException:
-            return None
-        r = m.orderBy(F.col("batch_id").desc()).limit(1).collect()
-        return r[0] if r else None
+    @staticmethod
+    def _first(listing: DataFrame) -> DataFrame:
+        return listing.groupBy("path", F.to_date("modified").alias("day")).agg(F.min("modified").alias("modified"))
 
     def read(self) -> DataFrame:
-        r = self.committed()
-        if r is None:
-            return self.spark.createDataFrame([], "path string, arrived timestamp_ntz")
-        return self.spark.read.parquet(r["path"])
+        """path, day, modified over all batches."""
+        try:
+            return self._first(self.spark.read.parquet(self.log))
+        except AnalysisException:
+            return self.spark.createDataFrame([], "path string, day date, modified timestamp_ntz")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        r = self.committed()
-        if r is not None and batch_id <= r["batch_id"]:
-            return
-        new = batch.select("path", F.col("modified").alias("arrived"))
-        if r is not None:
-            new = new.unionByName(self.spark.read.parquet(r["path"]))
-        merged = new.groupBy("path").agg(F.min("arrived").alias("arrived"))
-        path = f"{self.root}/first/batch={batch_id}-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string").write.mode(
-            "errorifexists"
-        ).parquet(f"{self.root}/manifest/batch={batch_id}")
+        self._first(batch).write.mode("append").parquet(self.log)
 
 
 def stream_source(path: str) -> str:
@@ -85,12 +73,6 @@ def run_listing_stream(
     return handler
 
 
-def day_summary(first: DataFrame, valid: DataFrame, late_hours: float = 72.0) -> DataFrame:
-    """Per UTC day of first listing: files, valid scenes, late ones and the largest lag in hours."""
-    listing = first.select("path", F.col("arrived").alias("modified"))
-    return sc.arrivals(listing, valid, late_hours)
-
-
 def arrivals_from_stream(spark: SparkSession, source: str, valid: DataFrame, root: str) -> DataFrame:
     handler = run_listing_stream(spark, source, root)
-    return day_summary(handler.read(), valid)
+    return sc.arrivals(handler.read(), valid)

@@ -62,8 +62,9 @@ class PublishingFold:
         feats = jobs.outline_job(new_state, self.grid).features()
         old = self.first_catalog if self.catalog_store.current_version() == 0 else self.catalog_store.read()
         name = jobs.geojson_name(self.spark, after.state_ts)
-        path = f"{self.geojson_root}/batch-{batch_id}/{name}"
-        geojson.write_feature_collection(feats, path)
+        # Batches of late scenes share a state time, so each batch has a folder.
+        name = f"batch-{batch_id}/{name}"
+        geojson.write_feature_collection(feats, f"{self.geojson_root}/{name}")
         entry = cat.new_entries(self.spark, [(after.state_ts, self.base_url + name)])
         self.catalog_store.write(cat.append(old, entry), batch_id + 1)
 

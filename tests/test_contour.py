@@ -68,7 +68,7 @@ def test_doughnut_has_outer_ring_and_hole(spark):
     assert ring_sizes(clean) == {(0, 0): 9, (0, 1): 5}
     summary = contour.ring_summary(rings).collect()[0]
     assert summary["rings"] == 2 and summary["holes"] == 1
-    # Outer octagon 8.5 minus the diamond hole 0.5.
+    # Eight cells around one hole.
     assert summary["area"] == 8.0
 
 
@@ -98,7 +98,9 @@ def test_area_equals_cells_for_every_patch(spark):
     summary = {r["comp"]: r for r in contour.ring_summary(rings).collect()}
     assert set(by_comp) == set(summary)
     for comp, patch in by_comp.items():
-        assert summary[comp]["area"] == quad_area(patch)
+        assert summary[comp]["area"] == len(patch)
+    for r in contour.area_check(labels, contour.ring_table(members)).collect():
+        assert r["ring_area"] == quad_area(by_comp[r["comp"]])
     # Every ring is closed: first and last point are equal.
     ends = points.groupBy("comp", "ring").agg(
         F.min_by(F.struct("x", "y"), "seq").alias("a"), F.max_by(F.struct("x", "y"), "seq").alias("b")

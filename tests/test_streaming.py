@@ -113,3 +113,28 @@ def test_stream_drop_skips_scenes_not_newer_than_the_mark(spark, tmp_path):
     got = {r["scene_id"]: r["applied"] for r in sf.decisions(spark, store).collect()}
     assert got == {s: s == ordered[-1] for s in arrival}
     assert store.current().mark == times[ordered[-1]]
+
+
+def test_a_scene_split_over_batches_counts_whole(spark, tmp_path):
+    files, pixels, lat, lon = build(spark, n_scenes=4, seed=5)
+    state = spark.range(20).selectExpr("cast(id div 5 as int) y", "cast(id % 5 as int) x", "cast(0 as tinyint) v")
+    ids = sorted(r["scene_id"] for r in pixels.select("scene_id").distinct().collect())[::2]
+    pixels = pixels.where(F.col("scene_id").isin(ids))
+    # The older scene's second half comes after the newer scene.
+    parts = [(ids[0], "row < 1"), (ids[1], "row < 2"), (ids[0], "row >= 1"), (ids[1], "row >= 2")]
+    for i, (scene, rows) in enumerate(parts):
+        pixels.where(F.col("scene_id") == scene).where(rows).coalesce(1).write.parquet(f"{tmp_path}/in/part-{i}")
+    store = sf.run_scene_stream(
+        spark, f"{tmp_path}/in/*", sf.StaticScenes(files, lat, lon), state, Manifest(G.grid_id, G.nx, G.ny, None),
+        f"{tmp_path}/state", f"{tmp_path}/ckpt", late="drop", files_per_trigger=1,
+    )
+    assert as_dict(store.read_pixels(store.current())) == as_dict(batch_fold(state, files, pixels, lat, lon))
+    assert [(r["applied"], r["pixel_rows"]) for r in sf.decisions(spark, store).collect()] == [(True, 12)] * 2
+
+
+def test_days_with_known_paths_only_have_a_row(spark):
+    rows = [("a.nc", dt.datetime(2020, 1, 1, 5)), ("a.nc", dt.datetime(2020, 1, 3, 5)), ("b.nc", None)]
+    files = spark.createDataFrame(rows, "path string, modified timestamp_ntz")
+    valid = spark.createDataFrame([("a.nc", 1577836800.0)], "path string, ts double")
+    got = [tuple(r) for r in sc.arrivals(files, valid).orderBy("day").collect()]
+    assert got == [(dt.date(2020, 1, 1), 1, 1, 0, 5.0), (dt.date(2020, 1, 3), 0, 0, 0, None)]
