@@ -92,3 +92,13 @@ def test_update_runs_continue_from_each_other(spark, tmp_path):
         rows.append(jobs.update_run(spark, inputs, state, catalog, str(tmp_path), base_url=URL).first())
     assert [(r["applied"], r["version"], r["catalog_id"]) for r in rows] == [(4, 1, 1), (2, 2, 2), (0, 2, None)]
     assert CatalogStore(spark, f"{tmp_path}/catalog").read().count() == 2
+
+
+def test_each_dry_run_has_its_own_folder(spark, small_dir):
+    from rasterfold import session
+    from rasterfold.plans import queries as q
+
+    first, second = (sorted(map(tuple, q.dry_run_publish(spark, small_dir).collect())) for _ in range(2))
+    assert first == second
+    folder = session.lasting_dir(spark, "publish", small_dir)
+    assert sorted(os.listdir(folder)) == ["dry-run-1", "dry-run-2"]
