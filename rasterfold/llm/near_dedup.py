@@ -15,7 +15,9 @@ pairs: it has a leader, its text with the most company over all buckets. In a
 large group that is a text with few edits, which is similar to most others and
 leads most of their buckets. First each text is compared with one leader only;
 then leaders are compared with all texts of other classes in their buckets and
-make room for the next, until a round finds no further link.
+make room for the next, until a round finds no further link. Texts whose buckets
+still hold several classes, such as letters written on one form, are then
+matched by their rarest shingles, which misses no link between them.
 
 Verification. A link needs a Jaccard similarity of the two sets of shingles of
 at least the threshold. Classes are the connected components of the links.
@@ -28,7 +30,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rasterfold.llm.common import fresh, let, stored
@@ -114,17 +116,50 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_arrays([part["node"], _lists(found, sizes)], ["node", "items"])
 
 
+def _enough(common: Column, one: Column, two: Column, similarity: float) -> Column:
+    """Whether sets of sizes `one` and `two` with `common` shared items are similar enough."""
+    return common >= similarity * (one + two - common)
+
+
 def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Those of `pairs` (node, lead) whose sets are similar enough.
+    """Those of `pairs` (a, b and other columns) whose sets are similar enough.
 
-    The set of a text travels to its leader, so that a leader's own set is sent
-    once, however many texts it leads.
+    The set of a text travels to its leader b, so that a leader's own set is
+    sent once, however many texts it leads.
     """
     one = sets.select(F.col("node").alias("a"), F.col("items").alias("x"))
     two = sets.select(F.col("node").alias("b"), F.col("items").alias("y"))
-    met = pairs.withColumns({"a": F.col("node.id"), "b": F.col("lead.node.id")}).join(one, "a").join(two, "b")
-    alike = let(F.size(F.array_intersect("x", "y")), lambda n: n >= similarity * (F.size("x") + F.size("y") - n))
-    return met.where(alike).select("node", "class", "lead")
+    alike = let(F.size(F.array_intersect("x", "y")), lambda n: _enough(n, F.size("x"), F.size("y"), similarity))
+    return pairs.join(one, "a").join(two, "b").where(alike).select(*pairs.columns)
+
+
+def _rare_links(texts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """a, b: every link between `texts` (node, class) of different classes.
+
+    Shingles are ordered by the number of texts that have them, the rarest
+    first. All that two texts share comes from their first common shingle on,
+    so the shingles left there bound their similarity, and only pairs that can
+    still reach the threshold are compared.
+    """
+    items = texts.join(sets, "node").select("node", "class", F.size("items").alias("size"), F.explode("items").alias("item"))
+    # Shingles of a single class cannot link two. `main` is the class with most of the texts.
+    spread = (
+        items.groupBy("item", "class")
+        .agg(F.count("*").alias("n"), F.min("size").alias("least"))
+        .groupBy("item")
+        .agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.count("*").alias("classes"), F.max_by("class", F.struct("n", "class")).alias("main"))
+        .where("classes > 1")
+    )
+    rarest_last = Window.partitionBy("node").orderBy(F.desc("n"), F.desc("item"))
+    left = items.join(spread, "item").withColumn("left", F.row_number().over(rarest_last))
+    able = _enough(F.col("left"), F.col("size"), F.col("least"), similarity) & (F.col("left") >= similarity * F.col("size"))
+    kept = stored(left.where(able).select("item", "node", "class", "size", "left", "main"))
+    # Texts of the main class are never paired with each other, so a large class costs no more than its size.
+    one, two = kept.where("class != main").alias("one"), kept.alias("two")
+    apart = F.expr("one.item = two.item and one.class != two.class and (two.class = two.main or one.node < two.node)")
+    reach = _enough(F.least("one.left", "two.left"), F.col("one.size"), F.col("two.size"), similarity)
+    pairs = one.join(two, apart & reach).select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
+    return _links(pairs, sets, similarity)
 
 
 def _lower(links: DataFrame) -> DataFrame:
@@ -135,6 +170,11 @@ def _lower(links: DataFrame) -> DataFrame:
     return near.join(onward, "near", "left").select("node", F.least("near", "next").alias("near"))
 
 
+def _roots(links: DataFrame) -> DataFrame:
+    """node, root: the smallest node of its class for each end of `links` (a, b)."""
+    return stored(component_roots(links).select(F.col("v").alias("node"), F.col("comp").alias("root")))
+
+
 def near_classes(
     docs: DataFrame, width: int = WIDTH, similarity: float = SIMILARITY, bands: int = BANDS, band_rows: int = BAND_ROWS
 ) -> DataFrame:
@@ -189,20 +229,28 @@ def near_classes(
         pairs = led.where("class != lead.class").select("node", "class", "lead")
         if first:  # one comparison for each text joins most of a large group
             pairs = pairs.groupBy("node", "class").agg(F.min("lead").alias("lead"))
-        found = stored(_links(pairs.distinct(), sets, similarity))
+        pairs = pairs.distinct().withColumns({"a": F.col("node.id"), "b": F.col("lead.node.id")})
+        found = stored(_links(pairs, sets, similarity))
         if found.isEmpty() and not first:
             break
-        ends = found.select(F.least("node.id", "lead.node.id").alias("a"), F.greatest("node.id", "lead.node.id").alias("b"))
+        ends = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         links = ends if links is None else links.unionByName(ends)
         # A leader leaves its bucket once all others there have been compared with it.
         rest = (led if first else led.where("node != lead.node")).select("key", "node", "class")
         # Classes between rounds only save comparisons; components are found once, at the end.
         members = stored(rest.join(_lower(found), "node", "left").select("key", "node", F.least("class", "near").alias("class")))
         first = False
-    rooted = same
-    if not links.isEmpty():
-        classes = stored(component_roots(links).select(F.col("v").alias("node"), F.col("comp").alias("root")))
-        rooted = same.join(classes, "node", "left").select("text_a", "text_b", F.coalesce("root", "node").alias("node"))
+    classes = _roots(links)
+    # What is left in the buckets has been compared with their leaders only.
+    rest = led.where("node != lead.node").select("key", F.col("node.id").alias("node")).join(classes, "node", "left")
+    rest = stored(rest.select("key", "node", F.coalesce("root", "node").alias("class")))
+    mixed_keys = rest.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    texts = stored(rest.join(mixed_keys, "key", "left_semi").select("node", "class").distinct())
+    if not texts.isEmpty():
+        late = stored(_rare_links(texts, sets, similarity).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+        if not late.isEmpty():
+            classes = _roots(links.unionByName(late))
+    rooted = same.join(classes, "node", "left").select("text_a", "text_b", F.coalesce("root", "node").alias("node"))
     placed = stored(
         signed.join(stored(rooted), ["text_a", "text_b"], "left").select(
             "doc_id", F.when(F.col("doc_id").isNotNull() & (F.size("keys") > 0), F.col("node")).otherwise(F.col("doc_id")).alias("class_id")

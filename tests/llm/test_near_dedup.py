@@ -26,6 +26,17 @@ def brute(rows):
     return {d: top(d) for d in sets}
 
 
+def form_letters():
+    # Invented letters on one form with eight entries: 0.78 similar to each other, a few pairs that share two entries 0.83.
+    out = []
+    for k in range(320):
+        text = [f"f{i}" for i in range(328)]
+        for entry in range(8):
+            text[20 + 40 * entry] = f"e{k // 2 if k < 24 and entry < 2 else k + 1000}-{entry}"
+        out.append(" ".join(text))
+    return out
+
+
 def corpus():
     # Invented texts: families of edited copies, exact copies, short, null and blank ones.
     rnd, rows = random.Random(4), []
@@ -36,7 +47,7 @@ def corpus():
             for _ in range(rnd.randint(0, max(1, len(text) // 60))):
                 text[rnd.randrange(len(text))] = f"x{rnd.randint(0, 99)}"
             rows.append("  ".join(text))
-    rows += [None, "", " \n", "one", "one ", "é ü", rows[3] + "\n"]
+    rows += [None, "", " \n", "one", "one ", "é ü", rows[3] + "\n"] + form_letters()
     rnd.shuffle(rows)
     return list(enumerate(rows))
 
