@@ -7,7 +7,9 @@ the shingle that came first. Two signatures agree in a component with
 probability equal to the probability Jaccard similarity of the texts (Ertl,
 "ProbMinHash", 2020). A shingle stops sending once its next arrival is later
 than what every component holds, so a long text costs little more than one
-arrival per shingle.
+arrival per shingle. A text that repeats shingles has a second signature, with
+equal weights, whose components agree with the probability that links go by: the
+Jaccard similarity of the sets.
 
 Candidates. Texts that agree in all components of a band share a bucket. Texts
 with the same words are one node from the start. No bucket is expanded into
@@ -84,26 +86,36 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
 
 
+def _band_keys(signature: np.ndarray, bands: int, band_rows: int) -> np.ndarray:
+    """A number for each band of each signature."""
+    keys = np.zeros((len(signature), bands), np.uint64)
+    for k in range(band_rows):
+        keys = mixed(keys * _STEP + signature[:, k::band_rows] + np.uint64(1))
+    return mixed(keys + np.arange(bands, dtype=np.uint64))
+
+
 def _signed(batches: Iterator[pa.RecordBatch], width: int, bands: int, band_rows: int) -> Iterator[pa.RecordBatch]:
-    """doc_id, two numbers for the sequence of words, and the key of each band (none without words)."""
+    """doc_id, two numbers for the sequence of words, and the keys of its bands (none without words)."""
     for batch in batches:
         for part in slices(batch):
             words, rows = word_hashes(part["text"])
             found, row, count = _distinct(words, rows, width)
             n = part.num_rows
-            signature = signatures(found, row, 1 + np.log(count), n, bands * band_rows)
-            keys = np.zeros((n, bands), np.uint64)
-            for k in range(band_rows):
-                keys = mixed(keys * _STEP + signature[:, k::band_rows] + np.uint64(1))
-            keys = mixed(keys + np.arange(bands, dtype=np.uint64))
-            filled = np.diff(rows) > 0
+            # Without repeated shingles both signatures are the same.
+            repeats = (np.bincount(row, count > 1, n) > 0)[row]
+            keys = _band_keys(signatures(found, row, np.ones(len(found)), n, bands * band_rows), bands, band_rows)
+            weighted = signatures(found[repeats], row[repeats], 1 + np.log(count[repeats]), n, bands * band_rows)
+            more = _band_keys(weighted, bands, band_rows)
+            used = np.repeat(np.diff(rows)[:, None] > 0, 2 * bands, axis=1)
+            used[:, bands:] &= (np.bincount(row[repeats], minlength=n) > 0)[:, None] & (more != keys)
+            keys = np.hstack([keys, more])[used]
             place = np.arange(len(words)) - np.repeat(rows[:-1], np.diff(rows))
             texts = []
             for salt in (1, 2):
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(words + mixed(place.astype(np.uint64) * _STEP + np.uint64(salt))))])
                 texts.append(pa.array((sums[rows[1:]] - sums[rows[:-1]]).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], *texts, _lists(keys[filled].ravel(), filled * bands)], ["doc_id", "text_a", "text_b", "keys"]
+                [part["doc_id"], *texts, _lists(keys, used.sum(axis=1))], ["doc_id", "text_a", "text_b", "keys"]
             )
 
 

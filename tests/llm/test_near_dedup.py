@@ -62,6 +62,16 @@ def test_classes_equal_brute_force(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted(set(want.values()))
 
 
+def test_repeated_passages_do_not_part_texts(spark):
+    # Invented pairs with 0.81 of their shingles in common; the second text repeats a third of them 50 times.
+    rows = []
+    for k in range(0, 300, 2):
+        words = [f"p{k}-{i}" for i in range(104)]
+        rows += [(k, " ".join(words[:96])), (k + 1, " ".join(words[4:] + words[60:90] * 50))]
+    got = near_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["class_id"]) for r in got} == {(d, d - d % 2) for d, _ in rows}
+
+
 def test_rows_without_id_and_repeated_ids(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (1, "a b"), (1, "a b"), (2, None)], "doc_id long, text string")
     got = sorted(map(tuple, near_classes(docs).collect()), key=str)
