@@ -35,9 +35,31 @@ TEMPLATES = {
     ),
     "GPL-3.0": (
         "licensed under the GNU General Public License, version 3",
-        "either version 3 of the License, or (at your option) any later version.",
+        "GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version.",
     ),
-    "GPL-2.0": ("licensed under the GNU General Public License, version 2",),
+    "GPL-2.0": (
+        "licensed under the GNU General Public License, version 2",
+        "GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or "
+        "(at your option) any later version.",
+    ),
+    "LGPL-3.0": (
+        "GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, "
+        "or (at your option) any later version.",
+    ),
+    "LGPL-2.1": (
+        "GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, "
+        "or (at your option) any later version.",
+    ),
+    "AGPL-3.0": (
+        "GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, "
+        "or (at your option) any later version.",
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "BSD-3-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",

@@ -20,5 +20,25 @@ def test_notices_in_text(spark):
     assert all(r["contained"] >= 0.8 and r["first_word"] in (0, 300) for r in got)
 
 
+def test_file_headers_name_their_license(spark):
+    header = (
+        "# This {0} is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {1}General Public"
+        " License as published by\n# the Free Software Foundation; either version {2} of the License, or\n# (at your option) any"
+        " later version.\n#\n# This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY."
+    )
+    isc = "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."
+    texts = {
+        "GPL-2.0": header.format("program", "", "2"),
+        "GPL-3.0": header.format("program", "", "3"),
+        "LGPL-2.1": header.format("library", "Lesser ", "2.1"),
+        "LGPL-3.0": header.format("library", "Lesser ", "3"),
+        "AGPL-3.0": header.format("program", "Affero ", "3"),
+        "ISC": isc,
+        "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it.",
+    }
+    got = license_notices(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == sorted((name, name) for name in texts)
+
+
 def test_empty_table(spark):
     assert license_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
