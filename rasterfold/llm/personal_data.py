@@ -31,6 +31,7 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_AT = re.compile(r"[(\[]\s?at\s?[)\]]", re.I)
 
 _LOOSE = (
     ("email", "@", re.compile(r"(?<![^\s<(\[,;:\"'])[^\s@<>()\[\],;:\"']{1,64}@[^\W_](?:[\w-]*\.)+[^\W\d_]{2,}")),
@@ -117,12 +118,13 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for value in batch["text"]:
             text = value.as_py() or ""
             spans, more = [], []
-            if "@" in text or "at" in text and re.search(r"[(\[]\s?at\s?[)\]]", text, re.I) or digit(text):
+            written_out = ("(" in text or "[" in text) and _AT.search(text)
+            if "@" in text or written_out or digit(text):
                 spans = exact_spans(text)
                 taken = [(a, b) for a, _, b in spans]
                 more = [f"{KINDS[k]}:{a}:{b}:{votes(text, a, k, b, True)}" for a, k, b in spans]
                 for name, sign, pattern in _LOOSE:
-                    if sign in text:
+                    if written_out if sign == "at" else sign in text:
                         for m in pattern.finditer(text):
                             if all(m.end() <= a or b <= m.start() for a, b in taken):
                                 taken.append(m.span())

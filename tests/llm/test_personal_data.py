@@ -3,7 +3,9 @@
 import random
 import re
 
-from rasterfold.llm.personal_data import KINDS, exact_spans, luhn, personal_data
+import pyarrow as pa
+
+from rasterfold.llm.personal_data import KINDS, _found, exact_spans, luhn, personal_data
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -41,5 +43,14 @@ def test_spans_of_texts(spark):
     assert not any(got[i]["spans"] for i in (900, 901, 902, 903))
 
 
+def test_written_out_addresses_in_any_case():
+    # Invented addresses; the last text also has a digit.
+    small = ["write to joe (at) example (dot) com", "joe [at] example.com", "room 5, joe (at) example (dot) com"]
+    for text in small:
+        batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [text, text.upper()]})
+        one, two = next(_found(iter([batch])))["voted"].to_pylist()
+        assert len(one) == 1 and one == two
+
+
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
