@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rasterfold.llm.common import GAP, WORD, fresh, stored
+from rasterfold.llm.common import WORD, fresh, stored
 
 BLOCK_WORDS = 64
 SHARDS = 2048
@@ -102,7 +102,7 @@ def _quotas(rows: list, weights: Sequence[float], share: float, max_repeats: flo
     return out
 
 
-def mix(
+def _laid(
     docs: DataFrame,
     weights: Sequence[float] = (3, 1, 2),
     share: float = 1.5,
@@ -111,15 +111,9 @@ def mix(
     shards: int = SHARDS,
     seed: int = SEED,
 ) -> DataFrame:
-    """What the mix takes of each row of `docs` (doc_id, text, source).
-
-    Sources in code-point order, null last, have `weights` in turn, repeating.
-    A null or blank text has size 0 and nothing is taken of it. Rows that
-    repeat a doc_id count as documents of their own. Other columns are ignored.
+    """Each row of `docs` with its size, its place in its shard, and the shard's quota.
 
-    Returns doc_id, source, size, source_size, target (of the source), taken
-    (words, repeats counted) and parts: for each time the document is taken,
-    the first word (from 0) and the number of words.
+    `at` is the number of words before it in the shard, which has `shard_words`.
     """
     sized = stored(
         docs.select(
@@ -155,6 +149,20 @@ def mix(
     shard = Window.partitionBy("source", "shard").orderBy("order", "doc_id", "size")
     at = F.sum("size").over(shard.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
     laid = sharded.withColumn("at", at).withColumn("shard_words", F.sum("size").over(Window.partitionBy("source", "shard")))
+    return laid.join(F.broadcast(quotas), F.expr("source <=> _source and shard = _shard"))
+
+
+def mix(docs: DataFrame, **settings) -> DataFrame:
+    """What the mix takes of each row of `docs` (doc_id, text, source).
+
+    Sources in code-point order, null last, have `weights` in turn, repeating.
+    A null or blank text has size 0 and nothing is taken of it. Rows that
+    repeat a doc_id count as documents of their own. Other columns are ignored.
+
+    Returns doc_id, source, size, source_size, target (of the source), taken
+    (words, repeats counted) and parts: for each time the document is taken,
+    the first word (from 0) and the number of words.
+    """
     # The quota is the stretch [start, start + quota) of the shard's words laid
     # end to end again and again; a document lies at `at` in every round.
     parts = F.expr(
@@ -164,7 +172,7 @@ def mix(
         " p -> p.n > 0)"
     )
     return (
-        laid.join(F.broadcast(quotas), F.expr("source <=> _source and shard = _shard"))
+        _laid(docs, **settings)
         .withColumn("parts", parts)
         .select(
             "doc_id",
@@ -181,21 +189,24 @@ def mix(
 def mixed_corpus(docs: DataFrame, **settings) -> DataFrame:
     """The mix as documents: a row for each time one is taken, with the columns of `docs`.
 
-    A document at the edge of its shard's quota is cut between two words; all
-    others are taken whole. doc_id must tell documents apart; of rows that
-    repeat one with the same number of words, each is taken like the first.
+    Documents are taken whole: a shard begins with the first one that starts in
+    its quota, and the one at the end is taken if at least half of it fits, so a
+    shard is at most half a document off its quota. doc_id must tell documents
+    apart; of rows that repeat one with the same number of words, each is taken
+    like the first.
     """
-    part, size, key = fresh(docs, "part", "size", "doc_key")
+    times, size, key = fresh(docs, "times", "size", "doc_key")
+    laid = _laid(docs, **settings).where("size > 0")
+    begin = F.coalesce(F.min(F.when(F.col("at") >= F.col("start"), F.col("at"))).over(Window.partitionBy("source", "shard")), F.lit(0))
+    # In round k the document lies at `at` + k * shard_words; those before `begin` start in round 1.
+    rounds = F.expr("cast(floor((2 * (begin + quota - at) - size) / (2 * shard_words)) as int) + if(at < begin, 0, 1)")
     taken = (
-        mix(docs, **settings)
-        .where("taken > 0")
+        laid.withColumn("begin", begin)
+        .withColumn("times", rounds)
+        .where("times > 0")
         .dropDuplicates(["doc_id", "size"])
-        .select(F.col("doc_id").alias(key), F.col("size").alias(size), F.explode("parts").alias(part))
+        .select(F.col("doc_id").alias(key), F.col("size").alias(size), F.explode(F.sequence(F.lit(1), "times")).alias(times))
     )
     counted = docs.withColumn(size + "_", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
     joined = counted.join(taken, (counted["doc_id"].eqNullSafe(taken[key])) & (counted[size + "_"] == taken[size]))
-    # Each piece is a word with the white space before it; the last also has what follows.
-    pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut = F.array_join(F.slice(pieces, F.col(part)["first"].cast("int") + 1, F.col(part)["n"].cast("int")), "")
-    text = F.when(F.col(part)["n"] == F.col(size), F.col("text")).otherwise(F.regexp_replace(cut, "^" + GAP, ""))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    return joined.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -58,13 +58,24 @@ def test_mix_meets_targets_and_repeats_itself(spark):
         assert size == source_size and abs(target - w) < 1e-6 and abs(taken - target) <= 128
 
 
-def test_mixed_corpus_has_the_words_of_the_mix(spark):
+def test_mixed_corpus_has_whole_documents_near_the_mix(spark):
     _, docs = corpus(spark)
     docs = docs.where("doc_id is not null and doc_id != 7 and doc_id != 1500")
     out = mixed_corpus(docs)
     assert out.columns == docs.columns
-    got = {r[0]: r[1] for r in out.groupBy("doc_id").agg(F.sum(F.size(F.split("text", " ")))).collect()}
-    assert got == {r["doc_id"]: r["taken"] for r in mix(docs).where("taken > 0").collect()}
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    words, times = {}, {}
+    for r in out.collect():
+        assert r["text"] == texts[r["doc_id"]]
+        words[r["source"]] = words.get(r["source"], 0) + len(r["text"].split())
+        times[r["doc_id"]] = times.get(r["doc_id"], 0) + 1
+    mixed = {r["doc_id"]: r for r in mix(docs).collect()}
+    assert max(times.values()) <= 2
+    # Documents away from the edges are taken as often as the mix says; a source has at most three shards here.
+    assert sum(times.get(d, 0) * r["size"] != r["taken"] for d, r in mixed.items()) <= 2 * 3 * 3
+    for source in {r["source"] for r in mixed.values()}:
+        taken = sum(r["taken"] for r in mixed.values() if r["source"] == source)
+        assert abs(words[source] - taken) <= 3 * 200
 
 
 def test_empty_table(spark):
