@@ -26,6 +26,20 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def looked_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """`rows` with the columns of `table`, which has one row for each value of `key`.
+
+    Rows go to tasks by their value, so a frequent one would fill a task. Fewer
+    than 1,000 values can have over a thousandth of the rows each; their few rows
+    of `table` are broadcast, and all other rows join by a shuffle. Both tables
+    are read more than once. Rows without a value in `table` are left out.
+    """
+    total = rows.count()
+    often = stored(rows.groupBy(key).count().where(F.col("count") * 1000 > total).select(key))
+    near = rows.join(F.broadcast(table.join(F.broadcast(often), key, "left_semi")), key)
+    return near.unionByName(rows.join(F.broadcast(often), key, "left_anti").join(table, key))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once, however often the body names it."""
     return F.transform(F.array(value), body)[0]

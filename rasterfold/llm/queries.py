@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from rasterfold.llm import language, toxicity
 from rasterfold.llm.bpe import encoded
 from rasterfold.llm.exact_dedup import text_classes
+from rasterfold.llm.filter_audit import filter_interactions
 from rasterfold.llm.licenses import license_notices
 from rasterfold.llm.mixing import mix
 from rasterfold.llm.near_dedup import near_classes
 from rasterfold.llm.personal_data import KINDS, personal_data
 from rasterfold.llm.quality import judged
+from rasterfold.llm.simhash import linked_texts
 from rasterfold.llm.token_counts import token_counts
 from rasterfold.tables import read_table
 
@@ -99,3 +101,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.scored(docs, model).select(
         "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def filter_report(spark: SparkSession, root: str) -> DataFrame:
+    """For each language and order of five filters, what each step keeps, removes and costs in labelled documents."""
+    report = filter_interactions(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return report.drop("filter")
+
+
+def fingerprint_components(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of each document and the component of near duplicates that it belongs to."""
+    return linked_texts(read_table(spark, root, "documents"))
