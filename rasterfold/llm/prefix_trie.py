@@ -3,12 +3,13 @@
 Conversations are laid out with one column for each of their first turns. Spark's
 ROLLUP over these columns groups them by every prefix at once, and grouping_id
 tells how long a group's prefix is: each group is a node of the trie. Conversations
-that are longer go on in a further block of columns, keyed by the node that they
-reached in the block before. A second ROLLUP, over the nodes, adds up what lies
-below each of them, from the last block to the first.
+that are longer go on in further blocks of columns, each keyed by the node that the
+blocks before it lead to, so all blocks are grouped together, however many there are.
 
-A node is named by a digest of its turns, so a parent's name is known without a
-search.
+What lies below a node is a sum over its members, too. A leaf counts for one of the
+conversations that end there, and the words of a node are saved by all its members
+but the smallest. So a second ROLLUP adds up, for each node, what its members have
+from its last turn on.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from rasterfold.llm.common import WORD, looked_up, stored
 
 #: Turns in a block of columns.
 BLOCK_TURNS = 8
+NODE = pa.struct([("depth", pa.int64()), ("a", pa.int64()), ("b", pa.int64())])
 
 
 def ordered_turns(conversations: DataFrame) -> DataFrame:
@@ -39,44 +41,60 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
     return filled.select("conv_id", (F.row_number().over(order) - 1).alias("place"), "role", "text")
 
 
-def _digest(value: Column) -> Column:
-    """The first 16 bytes of SHA-256."""
-    return F.substring(F.unhex(F.sha2(value.cast("binary"), 256)), 1, 16)
+def _node(depth: Column, a: Column, b: Column) -> Column:
+    return F.struct(depth.alias("depth"), a.alias("a"), b.alias("b"))
 
 
-def _name(top: Column, turns: list[Column]) -> Column:
-    """The name of the node that `turns` lead to from the node `top`; without turns it is `top`."""
-    return _digest(F.concat(top, *[t["id"] for t in turns])) if turns else top
+def _root() -> Column:
+    return _node(*[F.lit(0).cast("long")] * 3)
 
 
-def _at_level(columns: list[str], per_level) -> Column:
-    """`per_level(turn columns up to the level)` for the value of `level`."""
-    chosen = None
-    for n in range(len(columns) + 1):
-        value = per_level([F.col(c) for c in columns[:n]])
-        chosen = F.when(F.col("level") == n, value) if chosen is None else chosen.when(F.col("level") == n, value)
-    return chosen
+def _named(turns: DataFrame) -> DataFrame:
+    """conv_id, place, id, words of each turn, with the node it leads to (`node`) and the one before (`parent`).
 
-
-def _rolled(rows: DataFrame, columns: list[str], totals: str) -> DataFrame:
-    """`totals` by `top` and every prefix of `columns`, whose length is `level`."""
-    names = ", ".join(columns)
-    # A group whose last column is null stands for conversations that ended before it.
-    last = "or ".join(f"(level = {n + 1} and {c} is not null) " for n, c in enumerate(columns))
-    return rows.sparkSession.sql(
-        f"select * from (select top, {names}, {len(columns)} - bit_count(grouping_id()) as level, {totals}"
-        f" from {{rows}} group by top, rollup({names})) where level = 0 or {last}",
-        rows=rows,
+    A node is named by its depth and the exclusive-or of 128 bits for each of its
+    turns and their places, so one running pass names all prefixes.
+    """
+    said = turns.select(
+        "conv_id",
+        F.col("place").cast("long").alias("place"),
+        F.unhex(F.sha2(F.concat(F.length("role").cast("string"), F.lit(":"), "role", "text").cast("binary"), 256)).alias("id"),
+        F.regexp_count("text", F.lit(WORD)).cast("long").alias("words"),
+    ).withColumns({"a": F.xxhash64("id", "place"), "b": F.xxhash64("place", F.lit("b"), "id")})
+    so_far = Window.partitionBy("conv_id").orderBy("place")
+    said = said.withColumns({"a_all": F.bit_xor("a").over(so_far), "b_all": F.bit_xor("b").over(so_far)})
+    before = F.col("a_all").bitwiseXOR(F.col("a")), F.col("b_all").bitwiseXOR(F.col("b"))
+    return said.select(
+        "conv_id", "place", "id", "words", _node(F.col("place") + 1, F.col("a_all"), F.col("b_all")).alias("node"), _node(F.col("place"), *before).alias("parent")
     )
 
 
-def _block(turns: DataFrame, reached: DataFrame, start: int, columns: list[str]) -> DataFrame:
-    """conv_id, top and the turns from `start` on, one in each column."""
-    here = turns.where((F.col("place") >= start) & (F.col("place") < start + len(columns)))
-    wide = here.groupBy("conv_id").agg(
-        *[F.max(F.when(F.col("place") == start + i, F.struct("id", "words"))).alias(c) for i, c in enumerate(columns)]
+def _rolled(said: DataFrame, silent: DataFrame, width: int, totals: str) -> DataFrame:
+    """conv_id (smallest), depth, n_convs and `totals` of every prefix.
+
+    `said` has turns with `saved`, whose sum over the members is s0, s1 and so on
+    for the turn of that column; `silent` has the conversations without turns.
+    """
+    columns = [f"t{i}" for i in range(width)]
+    start = F.floor(F.col("place") / width) * width
+    here = [F.col("place") == F.col("start") + i for i in range(width)]
+    wide = said.withColumn("start", start).groupBy("conv_id", "start").agg(
+        F.max(F.when(here[0], F.col("parent"))).alias("top"),
+        *[F.max(F.when(h, F.col("id"))).alias(f"t{i}") for i, h in enumerate(here)],
+        *[F.max(F.when(h, F.col("saved"))).alias(f"s{i}") for i, h in enumerate(here)],
+        F.max("leaf").alias("leaf"),
+    )
+    none = silent.select("conv_id", F.lit(0).cast("long").alias("start"), _root().alias("top"), "leaf")
+    # A group whose last column is null stands for conversations that ended before it.
+    last = " or ".join(f"(level = {n + 1} and {c} is not null)" for n, c in enumerate(columns))
+    return said.sparkSession.sql(
+        f"select conv_id, start + level as depth, n_convs, {totals} from ("
+        f" select start, {', '.join(columns)}, {width} - bit_count(grouping_id()) as level, count(*) as n_convs,"
+        f" min(conv_id) as conv_id, sum(leaf) as leaves, {', '.join(f'sum(s{i}) as s{i}' for i in range(width))}"
+        f" from {{wide}} group by start, top, rollup({', '.join(columns)})"
+        f") where (level = 0 and start = 0) or {last}",
+        wide=wide.unionByName(none, allowMissingColumns=True),
     )
-    return reached.join(wide, "conv_id", "left")
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +105,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = [(a, b) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array([nodes[a] for a, _ in runs], pa.binary()),
+                pa.array([nodes[a] for a, _ in runs], NODE),
                 pa.array([ids[a] for a, _ in runs], pa.int64()),
                 pa.array([",".join(map(str, ids[a:b])) for a, b in runs], pa.string()),
             ],
@@ -98,9 +116,9 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The digest of each node's pieces joined by commas; one state is held at a time."""
 
-    def out(done: list[tuple[bytes, str]]) -> pa.RecordBatch:
+    def out(done: list[tuple[dict, str]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array([n for n, _ in done], pa.binary()), pa.array([h for _, h in done], pa.string())], ["node", "ends_sha256"]
+            [pa.array([n for n, _ in done], NODE), pa.array([h for _, h in done], pa.string())], ["node", "ends_sha256"]
         )
 
     node, state = None, None
@@ -125,12 +143,13 @@ def _end_digests(ends: DataFrame) -> DataFrame:
     The digest depends on the order of all ids, so one state must read them. They
     are sorted and joined in many tasks; the state only reads long texts.
     """
+    node = "node struct<depth: long, a: long, b: long>"
     pieces = (
         ends.repartitionByRange("node", "conv_id")
         .sortWithinPartitions("node", "conv_id")
-        .mapInArrow(_pieces, "node binary, first long, piece string")
+        .mapInArrow(_pieces, f"{node}, first long, piece string")
     )
-    return pieces.repartition("node").sortWithinPartitions("node", "first").mapInArrow(_hashed, "node binary, ends_sha256 string")
+    return pieces.repartition("node").sortWithinPartitions("node", "first").mapInArrow(_hashed, f"{node}, ends_sha256 string")
 
 
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, block_turns: int = BLOCK_TURNS) -> DataFrame:
@@ -147,64 +166,31 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, block_
     node and all below it, and ends_sha256 (of the ascending ids of members that
     end there).
     """
-    said = stored(
-        turns.select(
-            "conv_id",
-            "place",
-            _digest(F.concat(F.length("role").cast("string"), F.lit(":"), "role", "text")).alias("id"),
-            F.regexp_count("text", F.lit(WORD)).cast("long").alias("words"),
-        )
-    )
-    ids = said.select("conv_id") if conversations is None else said.select("conv_id").union(conversations.select("conv_id"))
-    columns = [f"t{i}" for i in range(block_turns)]
-    reached = stored(ids.distinct().withColumn("top", F.lit(b"")))
-    nodes, blocks, ends, start = None, [], None, 0
-    while start == 0 or not reached.isEmpty():
-        block = stored(_block(said, reached, start, columns).withColumn("level", sum(F.col(c).isNotNull().cast("int") for c in columns)))
-        found = _rolled(block.drop("level"), columns, "count(*) as n_convs, min(conv_id) as conv_id")
-        own = found if start == 0 else found.where("level > 0")
-        blocks.append(
-            stored(
-                own.withColumn("node", _at_level(columns, lambda t: _name(F.col("top"), t)))
-                .withColumn("parent", _at_level(columns, lambda t: _name(F.col("top"), t[:-1]) if t else F.lit(None).cast("binary")))
-                .withColumn("words", _at_level(columns, lambda t: t[-1]["words"] if t else F.lit(0).cast("long")))
-                .withColumn("depth", (F.col("level") + start).cast("long"))
-            )
-        )
-        at = block.select("conv_id", _at_level(columns, lambda t: _name(F.col("top"), t)).alias("node"), "level")
-        # A conversation that fills the block may go on or end there; the next block tells.
-        start += block_turns
-        on = said.where(F.col("place") == start).select("conv_id")
-        full = at.where(F.col("level") == block_turns)
-        ended = at.where(F.col("level") < block_turns).unionByName(full.join(on, "conv_id", "left_anti")).select("conv_id", "node")
-        ends = ended if ends is None else ends.unionByName(ended)
-        reached = stored(full.join(on, "conv_id", "left_semi").select("conv_id", F.col("node").alias("top")))
-
-    narrow = ["node", "parent", "depth", "conv_id", "n_convs"]
-    for block in blocks:
-        nodes = block.select(*narrow) if nodes is None else nodes.unionByName(block.select(*narrow))
+    said = stored(_named(turns))
+    silent = said.select("conv_id").limit(0) if conversations is None else conversations.select("conv_id").distinct()
+    silent = stored(silent.join(said.select("conv_id").distinct(), "conv_id", "left_anti"))
+    blank = {"saved": F.lit(0).cast("long"), "leaf": F.lit(0).cast("long")}
+    first = stored(_rolled(said.withColumns(blank), silent.withColumns(blank), block_turns, "0 as none").drop("none"))
+
+    # The smallest member of a node is the one whose words count; the others save theirs.
+    names = said.select("conv_id", (F.col("place") + 1).alias("depth"), "node", "parent")
+    root = first.where("depth = 0").select("conv_id", "depth", _root().alias("node"), F.lit(None).cast(said.schema["parent"].dataType).alias("parent"))
+    nodes = stored(first.join(names, ["conv_id", "depth"]).select("conv_id", "depth", "node", "parent").unionByName(root))
     children = stored(nodes.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children")))
-    sums, below = None, None
-    for block in reversed(blocks):
-        own = block.join(children, "node", "left").select(
-            "top", *columns, "node", F.col("n_children").isNull().cast("long").alias("leaves"), ((F.col("n_convs") - 1) * F.col("words")).alias("saved")
-        )
-        if below is not None:
-            own = own.join(below, "node", "left").withColumns(
-                {"leaves": F.col("leaves") + F.coalesce("more_leaves", F.lit(0)), "saved": F.col("saved") + F.coalesce("more_saved", F.lit(0))}
-            )
-        added = stored(
-            _rolled(own, columns, "sum(leaves) as n_leaves, sum(saved) as saved_tokens")
-            .withColumn("node", _at_level(columns, lambda t: _name(F.col("top"), t)))
-            .select("level", "node", "n_leaves", "saved_tokens")
-        )
-        # Level 0 of a later block is a node of the block before, which adds these sums to its own.
-        below = added.where("level = 0").select("node", F.col("n_leaves").alias("more_leaves"), F.col("saved_tokens").alias("more_saved"))
-        part = added if block is blocks[0] else added.where("level > 0")
-        sums = part.drop("level") if sums is None else sums.unionByName(part.drop("level"))
+    # Each leaf is counted through one conversation that ends there.
+    leaves = nodes.join(children, "node", "left_anti").select("conv_id", F.lit(1).cast("long").alias("leaf"))
+    own = nodes.select("conv_id", (F.col("depth") - 1).alias("place"), F.lit(0).cast("long").alias("own"))
+    onward = Window.partitionBy("conv_id").orderBy(F.desc("place"))
+    saving = said.join(own, ["conv_id", "place"], "left").withColumn("saved", F.sum(F.coalesce("own", "words")).over(onward)).join(leaves, "conv_id", "left")
+    level = " ".join(f"when {n} then s{max(0, n - 1)}" for n in range(block_turns + 1))
+    sums = _rolled(
+        saving, silent.join(leaves, "conv_id", "left"), block_turns,
+        f"coalesce(leaves, 0) as n_leaves, coalesce(case level {level} end, 0) as saved_tokens",
+    )
 
+    last = said.groupBy("conv_id").agg(F.max_by("node", "place").alias("node")).unionByName(silent.select("conv_id", _root().alias("node")))
     whole = stored(
-        nodes.join(children, "node", "left").join(sums, "node").join(_end_digests(ends), "node", "left").withColumns(
+        nodes.join(sums, ["conv_id", "depth"]).join(children, "node", "left").join(_end_digests(last), "node", "left").withColumns(
             {
                 "n_children": F.coalesce("n_children", F.lit(0)).cast("long"),
                 "ends_sha256": F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())),
