@@ -123,3 +123,45 @@ def size_quantiles(sizes: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int = 100000
     arr = sizes.agg(F.percentile_approx("cells", list(qs), accuracy).alias("_q"))
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_q").alias("cells_q"))
     return arr.select(F.inline(pairs)).select(F.col("q"), F.col("cells_q").cast("long"))
+
+
+def patch_change(old: DataFrame, new: DataFrame, width: int) -> DataFrame:
+    """What became of each patch between two labelled rasters (y, x, comp).
+
+    Patches that share a cell are linked; one row per link and per patch without
+    one. `cell` is the smallest shared cell, or the lone patch's smallest. The
+    sizes are those of the whole patches, 0 for a missing side.
+    """
+    a = old.select("y", "x", F.col("comp").alias("old_comp"))
+    b = new.select("y", "x", F.col("comp").alias("new_comp"))
+    links = a.join(b, ["y", "x"]).groupBy("old_comp", "new_comp").agg(
+        F.min(F.col("y").cast("long") * width + F.col("x")).alias("cell"), F.count("*").alias("shared_cells")
+    )
+    links = links.checkpoint(eager=True)
+
+    def side(labels: DataFrame, name: str) -> DataFrame:
+        sizes = patch_sizes(labels).select(F.col("comp").alias(f"{name}_comp"), F.col("cells").alias(f"{name}_cells"))
+        count = links.groupBy(f"{name}_comp").agg(F.count("*").alias(f"{name}_links"))
+        return sizes.join(count, f"{name}_comp", "left")
+
+    # A patch is named by its smallest cell.
+    j = links.join(side(old, "old"), "old_comp", "full").join(side(new, "new"), "new_comp", "full")
+    split, merged = F.col("old_links") > 1, F.col("new_links") > 1
+    kind = (
+        F.when(F.col("old_comp").isNull(), "appeared")
+        .when(F.col("new_comp").isNull(), "vanished")
+        .when(split & merged, "regrouped")
+        .when(split, "split")
+        .when(merged, "merged")
+        .when(F.col("new_cells") > F.col("old_cells"), "grew")
+        .when(F.col("new_cells") < F.col("old_cells"), "shrank")
+        .otherwise("same_size")
+    )
+
+    def filled(c: str):
+        return F.coalesce(c, F.lit(0)).cast("long").alias(c)
+
+    return j.select(
+        F.coalesce("cell", "old_comp", "new_comp").alias("cell"),
+        "old_comp", "new_comp", filled("old_cells"), filled("new_cells"), filled("shared_cells"), kind.alias("kind"),
+    )

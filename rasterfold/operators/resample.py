@@ -3,8 +3,10 @@
 Nearest lookup on a regular target grid is separable: the nearest source row
 depends only on the target latitude and the nearest source column only on
 the target longitude. So per scene and axis we compute a small map
-(source index -> target indices) and resampling becomes two equi-joins of the
-pixel table with those maps. No target grid is ever crossed with a scene.
+(source index -> target indices). The targets of a source index follow each other,
+so both maps of a scene fit in one row as arrays of first and last target, and
+resampling is one join by scene and two array lookups. No target grid is ever
+crossed with a scene.
 
 Per axis, source point i owns the interval (mid(i-1, i), mid(i, i+1)]: a
 target exactly half-way goes to the smaller coordinate. The first interval is
@@ -91,6 +93,31 @@ def scene_axis_maps(lat: DataFrame, lon: DataFrame, grid: Grid, key: str = "scen
     return lat_map, lon_map
 
 
+def packed(axis_map: DataFrame, name: str, key: str = "scene_id") -> DataFrame:
+    """One row per scene: `name`_first, the first source index with a target, and `name`_to, an array from it on.
+
+    Its elements have the first and last target (lo, hi) of a source index, null for one without.
+    """
+    own = axis_map.groupBy(key, "src").agg(F.min("tgt").alias("lo"), F.max("tgt").alias("hi"))
+    following = F.lead("src").over(Window.partitionBy(key).orderBy("src"))
+    own = own.withColumn("end", F.coalesce(following - 1, "src"))
+    holes = own.withColumn("at", F.explode(F.sequence("src", "end")))
+    here = F.col("at") == F.col("src")
+    entry = F.struct("at", F.when(here, F.col("lo")).alias("lo"), F.when(here, F.col("hi")).alias("hi"))
+    return holes.groupBy(key).agg(F.min("src").alias(f"{name}_first"), F.array_sort(F.collect_list(entry)).alias(f"{name}_to"))
+
+
+def with_targets(
+    pixels: DataFrame, lat_map: DataFrame, lon_map: DataFrame, key: str = "scene_id", row: str = "row", col: str = "col"
+) -> DataFrame:
+    """Pixels that serve a grid cell, with the rows (`y_to`) and columns (`x_to`) they serve, from lo to hi."""
+    axes = packed(lat_map, "_lat", key).join(packed(lon_map, "_lon", key), key)
+    joined = pixels.join(axes, key)
+    y_to = F.get("_lat_to", F.col(row) - F.col("_lat_first"))
+    x_to = F.get("_lon_to", F.col(col) - F.col("_lon_first"))
+    return joined.select(*pixels.columns, y_to.alias("y_to"), x_to.alias("x_to")).where("y_to.lo is not null and x_to.lo is not null")
+
+
 def resample(
     classified: DataFrame,
     lat_map: DataFrame,
@@ -104,10 +131,10 @@ def resample(
     Unknown pixels are dropped before the joins: a cell without a certain value
     is 0, which is what an absent row means.
     """
-    p = classified.where(F.col("v") != 0).select(key, F.col(row).alias("_r"), F.col(col).alias("_c"), "v")
-    lm = lat_map.select(key, F.col("src").alias("_r"), F.col("tgt").alias("y"))
-    cm = lon_map.select(key, F.col("src").alias("_c"), F.col("tgt").alias("x"))
-    return p.join(lm, [key, "_r"]).join(cm, [key, "_c"]).select(key, "y", "x", "v")
+    found = with_targets(classified.where(F.col("v") != 0), lat_map, lon_map, key, row, col)
+    return found.select(key, F.explode(F.sequence("y_to.lo", "y_to.hi")).alias("y"), "x_to", "v").select(
+        key, "y", F.explode(F.sequence("x_to.lo", "x_to.hi")).alias("x"), "v"
+    )
 
 
 def inside_cells(lat_map: DataFrame, lon_map: DataFrame, key: str = "scene_id") -> DataFrame:

@@ -7,9 +7,10 @@ version, writing GeoJSON, writing the catalog last.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -20,18 +21,21 @@ from rasterfold.functions.columns import max_date_to_epoch
 from rasterfold.grid import ALPS_300M, Grid
 from rasterfold.operators import contour, fold, patches, resample
 from rasterfold.operators.components import label_cells
+from rasterfold.session import checkpoint_dir
 from rasterfold.sinks import catalog as cat
 from rasterfold.sinks import geojson
 from rasterfold.sinks.paths import first_free
 from rasterfold.sinks.store import StateStore
 from rasterfold.sources import scenes as sc
+from rasterfold.sources.archive import SceneArchive
 from rasterfold.sources.state import (
     Manifest,
     DamagedStateError,
     StateMissingError,
     blank_state,
     check_grid,
-    domain_problems,
+    is_sound,
+    manifest_from_row,
     read_manifest_table,
     read_pixels,
 )
@@ -44,7 +48,7 @@ class NoUpdateError(RuntimeError):
 
 @dataclass
 class SceneInputs:
-    files: DataFrame
+    files: DataFrame | None
     pixels: DataFrame
     lat: DataFrame
     lon: DataFrame
@@ -101,82 +105,77 @@ def load_state(
             raise
         return StateInput(blank_state(spark, grid), Manifest(grid.grid_id, grid.nx, grid.ny, None))
     check_grid(manifest, grid)
-    if not domain_problems(pixels, grid).isEmpty():
+    return _sound(StateInput(pixels, manifest), grid)
+
+
+def _sound(state: StateInput, grid: Grid) -> StateInput:
+    if not is_sound(state.pixels, grid):
         raise DamagedStateError("the state raster has domain problems; run the domain check")
-    return StateInput(pixels, manifest)
+    return state
 
 
-def current_state(store: StateStore, fallback: StateInput) -> StateInput:
-    """The store's newest version if it has one, else the given state."""
+def current_state(store: StateStore, fallback: StateInput, grid: Grid | None = None) -> StateInput:
+    """The store's newest version if it has one, else the given state; with `grid` a saved version is checked."""
     m = store.current()
     if m is None:
         return fallback
-    return StateInput(store.read_pixels(m), m)
-
-
-# Scene lists up to this many rows are broadcast to the pixel joins (a row is
-# a path, an id, a time and a rank: about 200 bytes, so at most about 100 MB).
-BROADCAST_SCENES_MAX = 500_000
+    saved = StateInput(store.read_pixels(m), m)
+    if grid is None:
+        return saved
+    check_grid(m, grid)
+    return _sound(saved, grid)
 
 
-def scene_list(chosen: DataFrame, n: int | None = None) -> tuple[DataFrame, bool]:
-    """The chosen scenes written once to the checkpoint folder, and whether they may be broadcast.
+def scene_list(chosen: DataFrame) -> DataFrame:
+    """The chosen scenes as a table of its own in the checkpoint folder.
 
-    The list is one row per scene, however many pixels the scenes hold; it is
-    read by several joins, so it is computed once. It is broadcast only below
-    BROADCAST_SCENES_MAX rows, else the joins shuffle on scene_id.
+    Several joins read it. Its files tell Spark its size, by which Spark decides
+    whether to broadcast it or to shuffle the pixels.
     """
-    chosen = chosen.checkpoint(eager=True)
-    if n is None:
-        n = chosen.count()
-    return chosen, n <= BROADCAST_SCENES_MAX
+    spark = chosen.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/scenes-{uuid.uuid4().hex}"
+    chosen.coalesce(1).write.parquet(path)
+    return spark.read.schema(chosen.schema).parquet(path)
 
 
 def scene_observations(
-    inputs: SceneInputs, chosen: DataFrame, grid: Grid, dedupe: bool = False, small: bool | None = None
+    inputs: SceneInputs, chosen: DataFrame, grid: Grid, dedupe: bool = False
 ) -> DataFrame:
-    """Certain resampled cells of the chosen scenes with ts, path and rank.
+    """Certain resampled cells of the chosen scenes (a table of `scene_list`) with ts, path and rank.
 
-    Only pixels and axes of chosen scenes are read (semi joins on scene_id).
-    With a scene list of checked size the joins broadcast it, so the pixel
-    table is never shuffled by scene_id (where one large scene would make one
-    large task). Pixel copies need no dedupe for last-value folds: a copy never
-    changes which observation is last.
+    Only pixels and axes of chosen scenes are kept (semi joins on scene_id).
+    Pixel copies need no dedupe for last-value folds: a copy never changes which
+    observation is last.
     """
-    if small is None:
-        chosen, small = scene_list(chosen)
-    side = F.broadcast(chosen) if small else chosen
-    ids = side.select("scene_id")
+    ids = chosen.select("scene_id")
     pixels = inputs.pixels.join(ids, "scene_id", "left_semi")
     lat = inputs.lat.join(ids, "scene_id", "left_semi")
     lon = inputs.lon.join(ids, "scene_id", "left_semi")
     lat_map, lon_map = resample.scene_axis_maps(lat, lon, grid)
     res = resample.resample(sc.classify_pixels(pixels, dedupe=dedupe), lat_map, lon_map)
-    return fold.observations(res, side)
+    return fold.observations(res, chosen)
 
 
-def _apply(
+def apply_scenes(
     spark: SparkSession,
     inputs: SceneInputs,
     state: StateInput,
     chosen: DataFrame,
     store: StateStore | None,
     grid: Grid,
-    keep_time_order: bool,
+    record: str | None = None,
 ) -> FoldResult:
-    chosen = chosen.checkpoint(eager=True)
+    chosen = scene_list(chosen)
     summary = chosen.agg(F.count("*").alias("n"), F.max("ts").alias("ts")).collect()[0]
     if summary["n"] == 0:
         return FoldResult(state.pixels, state.manifest, 0, False)
-    obs = scene_observations(inputs, chosen, grid, small=summary["n"] <= BROADCAST_SCENES_MAX)
+    obs = scene_observations(inputs, chosen, grid)
     new_state = fold.fold_onto(state.pixels, obs)
     new_ts = summary["ts"]
-    if keep_time_order and state.manifest.state_ts is not None:
-        new_ts = max(new_ts, state.manifest.state_ts)
     if store is None:
         m = Manifest(grid.grid_id, grid.nx, grid.ny, new_ts, state.manifest.version + 1)
         return FoldResult(new_state, m, int(summary["n"]), True)
-    m = store.write_version(new_state, grid.grid_id, grid.nx, grid.ny, new_ts, state.manifest.version)
+    m = store.write_version(new_state, grid.grid_id, grid.nx, grid.ny, new_ts, state.manifest.version, record=record)
     return FoldResult(store.read_pixels(m), m, int(summary["n"]), True)
 
 
@@ -193,6 +192,7 @@ def fold_job(
     grid: Grid = ALPS_300M,
     max_date: str | None = None,
     quarantine_path: str | None = None,
+    record: str | None = None,
 ) -> FoldResult:
     """Fold all valid scenes newer than the state (and not after max_date) and save the result.
 
@@ -207,7 +207,25 @@ def fold_job(
     )
     if quarantine_path is not None:
         rejected.write.parquet(_attempt(quarantine_path, state))
-    return _apply(spark, inputs, state, chosen, store, grid, keep_time_order=False)
+    return apply_scenes(spark, inputs, state, chosen, store, grid, record)
+
+
+def fold_archived(
+    spark: SparkSession,
+    archive: SceneArchive,
+    lat: DataFrame,
+    lon: DataFrame,
+    state: StateInput,
+    store: StateStore | None,
+    grid: Grid = ALPS_300M,
+    max_date: str | None = None,
+    record: str | None = None,
+) -> FoldResult:
+    """`fold_job` over archived scenes: only pixels of the sensing dates in question are read."""
+    check_grid(state.manifest, grid)
+    window = state.manifest.state_ts, max_date_to_epoch(max_date)
+    inputs = SceneInputs(None, archive.pixels(*window), lat, lon)
+    return apply_scenes(spark, inputs, state, archive.selected(*window), store, grid, record)
 
 
 def explicit_scenes(inputs: SceneInputs, explicit: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -232,6 +250,7 @@ def explicit_update(
     store: StateStore | None,
     grid: Grid = ALPS_300M,
     report_path: str | None = None,
+    record: str | None = None,
 ) -> FoldResult:
     """Fold an operator-given scene list regardless of state time or max date.
 
@@ -242,7 +261,7 @@ def explicit_update(
     chosen, report = explicit_scenes(inputs, explicit)
     if report_path is not None:
         report.write.parquet(_attempt(report_path, state))
-    return _apply(spark, inputs, state, chosen, store, grid, keep_time_order=False)
+    return apply_scenes(spark, inputs, state, chosen, store, grid, record)
 
 
 def filtered_state(state: DataFrame, grid: Grid, snow_limit: int, nonsnow_limit: int) -> DataFrame:
@@ -293,6 +312,10 @@ class Published:
     document: str
 
 
+def _document(geojson_root: str, version: int) -> str:
+    return f"{geojson_root.rstrip('/')}/catalog-{version}.json"
+
+
 def publish(
     spark: SparkSession,
     features: DataFrame | None,
@@ -306,13 +329,15 @@ def publish(
     prefix: str = "snowmap",
     wipe: bool = False,
     backup_root: str | None = None,
+    state_version: int | None = None,
 ) -> Published:
     """Write the GeoJSON FeatureCollection, then the catalog with one new entry and its JSON document.
 
     Refused when the run folded nothing new unless `allow_without_update`.
     With `wipe`, the old catalog is first copied to the first free backup slot
     (1..100) and the new catalog holds only the new entry; an `old_catalog` of
-    None stands for one that cannot be read, which only a wipe accepts.
+    None stands for one that cannot be read, which only a wipe accepts. The
+    catalog names `state_version`, so that it is not published again.
     """
     if features is None:
         raise ValueError("outlines were not computed")
@@ -336,13 +361,68 @@ def publish(
     else:
         new_catalog = cat.append(old_catalog, entry)
     version = catalog_store.current_version() + 1
-    catalog_store.write(new_catalog, version)
+    catalog_store.write(new_catalog, version, state_version)
     published = catalog_store.read(version)
-    document = f"{geojson_root.rstrip('/')}/catalog-{version}.json"
+    document = _document(geojson_root, version)
     cat.write_catalog_json(published, document, base_url, when)
     return Published(published, gpath, url, version, document)
 
 
+@dataclass(frozen=True)
+class Publication:
+    """How the outlines of a state are to be published; saved with the state until they are."""
+
+    base_url: str
+    snow_limit: int = 0
+    nonsnow_limit: int = 0
+    prefix: str = "snowmap"
+    wipe: bool = False
+
+    def record(self) -> str:
+        return json.dumps({"publish": asdict(self)})
+
+    @classmethod
+    def of(cls, manifest: Manifest) -> "Publication | None":
+        wanted = json.loads(manifest.record or "{}").get("publish")
+        return None if wanted is None else cls(**wanted)
+
+
+def finish_publications(
+    spark: SparkSession, root: str, first_catalog: DataFrame | None, grid: Grid = ALPS_300M
+) -> list[Published]:
+    """Publish what the states saved below `root` still ask for, oldest first.
+
+    A saved state carries its Publication; the catalog names the states whose
+    outlines it has. So whatever a stopped run left is done by the next one,
+    once: an outline file that is there already has the same text, a catalog
+    version is written as a whole, and its document is written again if it is
+    missing. `first_catalog` is the catalog to start from where none is live.
+    """
+    root = root.rstrip("/")
+    store, live = StateStore(spark, f"{root}/state"), cat.CatalogStore(spark, f"{root}/catalog")
+    version = live.current_version()
+    if version > 0 and not exists(spark, _document(f"{root}/geojson", version)):
+        rows = live.read(version)
+        last = rows.orderBy(F.col("id").desc()).first()
+        cat.write_catalog_json(rows, _document(f"{root}/geojson", version), last["url"].rpartition("/")[0] + "/", last["datetime"])
+    saved = store.manifests()
+    asked = [] if saved is None else [manifest_from_row(r) for r in saved.where("record is not null").orderBy("version").collect()]
+    done, out = live.published_states(), []
+    for m in asked:
+        wanted = Publication.of(m)
+        if wanted is None or m.version in done:
+            continue
+        features = outline_job(store.read_pixels(m), grid, wanted.snow_limit, wanted.nonsnow_limit).features().checkpoint()
+        old = live.read() if live.current_version() > 0 else first_catalog
+        out.append(
+            publish(
+                spark, features, m.state_ts, old, live, f"{root}/geojson", wanted.base_url, True, prefix=wanted.prefix,
+                wipe=wanted.wipe, backup_root=f"{root}/backups", state_version=m.version,
+            )
+        )
+    return out
+
+
 def readable(catalog: Callable[[], DataFrame]) -> DataFrame | None:
     """The catalog that `catalog` opens, or None where Spark cannot read its rows."""
     try:
@@ -385,52 +465,48 @@ def update_run(
     """A whole update: fold (searched or explicit scenes), save, filter, trace, publish.
 
     Runs with the same `run_root` continue from each other: the newest state
-    and catalog saved there replace the given ones. Returns one summary row. A
-    refused publication (nothing new folded) is reported in `message`, not
-    raised, and traces no outlines.
+    and catalog saved there replace the given ones, and a publication that a
+    stopped run left is finished first. Returns one summary row. A refused
+    publication (nothing new folded) is reported in `message`, not raised, and
+    traces no outlines.
     """
     root = run_root.rstrip("/")
     store = StateStore(spark, f"{root}/state")
-    state = current_state(store, state)
+    state = current_state(store, state, grid)
     live = cat.CatalogStore(spark, f"{root}/catalog")
-    if live.current_version() > 0:
-        old_catalog = live.read()
+    left = finish_publications(spark, root, old_catalog, grid)
+    wanted = Publication(base_url, snow_limit, nonsnow_limit, wipe=wipe)
+    record = None if no_outlines or no_publish or dry_run else wanted.record()
     if explicit is not None:
-        r = explicit_update(spark, inputs, explicit, state, store, grid, report_path=f"{root}/explicit-report")
+        r = explicit_update(spark, inputs, explicit, state, store, grid, f"{root}/explicit-report", record)
     else:
-        r = fold_job(spark, inputs, state, store, grid, max_date, quarantine_path=f"{root}/quarantine")
-    patches_n = features_n = None
-    url = None
-    catalog_id = None
+        r = fold_job(spark, inputs, state, store, grid, max_date, f"{root}/quarantine", record)
+    features_n = url = catalog_id = None
     message = "folded" if r.updated else "no new scene"
+    published = finish_publications(spark, root, old_catalog, grid)[-1:]
     refused = not no_publish and not r.updated and not allow_without_update
     if refused and not no_outlines:
-        message += ", nothing published"
-    elif not no_outlines:
-        out = outline_job(r.state, grid, snow_limit, nonsnow_limit)
-        feats = out.features().checkpoint()
+        message += ", an earlier state published" if left else ", nothing published"
+    elif not no_outlines and not published:
+        feats = outline_job(r.state, grid, snow_limit, nonsnow_limit).features().checkpoint()
         features_n = feats.count()
-        patches_n = features_n
         if not no_publish:
             pub_root = dry_run_root(spark, root) if dry_run else root
-            p = publish(
-                spark,
-                feats,
-                r.manifest.state_ts,
-                old_catalog,
-                cat.CatalogStore(spark, f"{pub_root}/catalog"),
-                f"{pub_root}/geojson",
-                base_url,
-                r.updated,
-                allow_without_update,
-                wipe=wipe,
-                backup_root=f"{root}/backups",
-            )
-            url = p.url
-            catalog_id = cat.max_id(p.catalog)
-            message += ", published"
+            old = live.read() if live.current_version() > 0 else old_catalog
+            to = cat.CatalogStore(spark, f"{pub_root}/catalog")
+            published = [
+                publish(
+                    spark, feats, r.manifest.state_ts, old, to, f"{pub_root}/geojson", base_url, r.updated,
+                    allow_without_update, wipe=wipe, backup_root=f"{root}/backups",
+                )
+            ]
+    for p in published or left[-1:]:
+        url, catalog_id = p.url, cat.max_id(p.catalog)
+        features_n = geojson.count_features(spark, p.geojson_path)
+    if published:
+        message += ", published"
     return spark.createDataFrame(
-        [(r.manifest.state_ts, r.manifest.version, r.applied, r.updated, patches_n, features_n, catalog_id, url, message)],
+        [(r.manifest.state_ts, r.manifest.version, r.applied, r.updated, features_n, features_n, catalog_id, url, message)],
         "state_ts double, version bigint, applied bigint, updated boolean, patches bigint, "
         "features bigint, catalog_id bigint, url string, message string",
     )

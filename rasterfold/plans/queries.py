@@ -15,22 +15,23 @@ from pyspark.sql import functions as F
 from rasterfold import session
 from rasterfold.functions.columns import max_date_to_epoch
 from rasterfold.grid import ALPS_300M, grid_by_id
-from rasterfold.operators import contour, fold, patches, resample
+from rasterfold.operators import contour, fill, fold, patches, resample, season
 from rasterfold.operators.components import label_cells
-from rasterfold.plans import jobs
+from rasterfold.plans import jobs, seasons
 from rasterfold.sinks import catalog as cat
 from rasterfold.sinks import geojson
 from rasterfold.sinks.store import StateStore
 from rasterfold.sources import rgba as rg
 from rasterfold.sources import scenes as sc
 from rasterfold.sources import state as st
+from rasterfold.sources.archive import SceneArchive
 from rasterfold.tables import Tables
 
 GRID = ALPS_300M
 DEFAULT_MAX_DATE = "20200315"
 DEFAULT_OVERLAY_SCENE = "SNX_OL_1_EFR_20200117T101500_20200117T104500_0417_MOSAIC_IDEPIX"
 DEFAULT_LIMIT = 50
-BASE_URL_FALLBACK = "https://maps.example.invalid/"
+BASE_URL_FALLBACK = "https://maps.snow-example.invalid/"
 
 
 def _open(spark: SparkSession, root: str) -> Tables:
@@ -50,8 +51,15 @@ def _valid(t: Tables) -> DataFrame:
     return sc.valid_scenes(t.scene_files, t.scene_pixels, t.scene_axis_lat, t.scene_axis_lon)
 
 
-def _resampled(t: Tables, scenes: DataFrame, dedupe: bool, small: bool | None = None) -> DataFrame:
-    return jobs.scene_observations(_inputs(t), scenes, GRID, dedupe=dedupe, small=small)
+def _resampled(t: Tables, scenes: DataFrame, dedupe: bool) -> DataFrame:
+    return jobs.scene_observations(_inputs(t), jobs.scene_list(scenes), GRID, dedupe=dedupe)
+
+
+def _archived(t: Tables, valid: DataFrame) -> SceneArchive:
+    """The archive over these tables, with all valid scenes in it."""
+    archive = SceneArchive(t.spark, session.job_dir(t.spark, "archive", t.root))
+    archive.add(valid, t.scene_pixels)
+    return archive
 
 
 # --- scene listing and scene checks -------------------------------------------------
@@ -173,10 +181,9 @@ def scene_grid_coverage(spark: SparkSession, root: str) -> DataFrame:
 def fold_scenes(spark: SparkSession, root: str, max_date: str | None = DEFAULT_MAX_DATE) -> DataFrame:
     """Per cell, the last certain value over the selected scenes, with its ts and scene."""
     t = _open(spark, root)
-    chosen, small = jobs.scene_list(scene_select(spark, root, max_date))
-    obs = _resampled(t, chosen, dedupe=False, small=small)
-    scenes = F.broadcast(chosen) if small else chosen
-    return fold.last_certain_ranked(obs, scenes).select("y", "x", "v", "ts", "scene_id")
+    chosen = jobs.scene_list(scene_select(spark, root, max_date))
+    obs = jobs.scene_observations(_inputs(t), chosen, GRID)
+    return fold.last_certain_ranked(obs, chosen).select("y", "x", "v", "ts", "scene_id")
 
 
 def overlay_state(spark: SparkSession, root: str, scene_id: str = DEFAULT_OVERLAY_SCENE) -> DataFrame:
@@ -202,10 +209,38 @@ def fold_job(spark: SparkSession, root: str, max_date: str | None = None) -> Dat
     t = _open(spark, root)
     run = session.job_dir(spark, "fold", root)
     store = StateStore(spark, f"{run}/state")
-    state = jobs.current_state(store, _state(t))
+    state = jobs.current_state(store, _state(t), GRID)
     return jobs.fold_job(spark, _inputs(t), state, store, GRID, max_date, quarantine_path=f"{run}/quarantine").state
 
 
+def scene_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensing date, what the archive of all valid scenes holds; only scenes not yet stored are added."""
+    t = _open(spark, root)
+    return _archived(t, _valid(t)).by_day()
+
+
+def _replayed(t: Tables) -> tuple[DataFrame, DataFrame, StateStore]:
+    """(runs, scenes, store) of the season's daily runs."""
+    scenes = seasons.arrived_scenes(_inputs(t))
+    store = StateStore(t.spark, session.job_dir(t.spark, "season", t.root) + "/state")
+    archive = _archived(t, scenes.select("path", "scene_id", "ts"))
+    runs = seasons.replay(t.spark, archive, t.scene_axis_lat, t.scene_axis_lon, scenes, _state(t), store, GRID)
+    return runs, scenes, store
+
+
+def season_replay(spark: SparkSession, root: str) -> DataFrame:
+    """One row per scheduled daily run over the season, each continuing from the state saved last."""
+    return _replayed(_open(spark, root))[0]
+
+
+def late_scene_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The scenes that daily runs missed, the cells they should have decided, and a saved state with both set right."""
+    t = _open(spark, root)
+    _, scenes, store = _replayed(t)
+    repaired = StateStore(spark, session.new_run_dir(spark, "repaired"))
+    return seasons.repair(spark, _inputs(t), scenes, _state(t), store, repaired, GRID)
+
+
 def state_value_histogram(spark: SparkSession, root: str) -> DataFrame:
     return st.value_histogram(_fold_job(_open(spark, root)).state)
 
@@ -278,6 +313,28 @@ def daily_composite(spark: SparkSession, root: str) -> DataFrame:
     return fold.daily_composite(_resampled(t, _valid_ranked(t), dedupe=False))
 
 
+def snow_season(spark: SparkSession, root: str) -> DataFrame:
+    """Each cell's longest unbroken snow cover, with its first and last day and the melt-out."""
+    return season.longest_snow(daily_composite(spark, root))
+
+
+def suspect_scenes(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid scene, the observations that those directly before and after contradict."""
+    t = _open(spark, root)
+    scenes = jobs.scene_list(_valid_ranked(t))
+    return season.contradictions(jobs.scene_observations(_inputs(t), scenes, GRID, dedupe=True), scenes)
+
+
+def scene_cloud_share(spark: SparkSession, root: str) -> DataFrame:
+    """Valid scenes ranked by the share of their grid cells that cloud hides, the clearest first."""
+    t = _open(spark, root)
+    scenes = jobs.scene_list(_valid(t))
+    ids = scenes.select("scene_id")
+    lat, lon = (a.join(ids, "scene_id", "left_semi") for a in (t.scene_axis_lat, t.scene_axis_lon))
+    pixels = sc.dedupe_pixels(t.scene_pixels.join(ids, "scene_id", "left_semi"))
+    return season.cloud_shares(scenes, pixels, *resample.scene_axis_maps(lat, lon, GRID))
+
+
 def snow_days_per_cell(spark: SparkSession, root: str) -> DataFrame:
     return fold.snow_days(daily_composite(spark, root))
 
@@ -285,8 +342,8 @@ def snow_days_per_cell(spark: SparkSession, root: str) -> DataFrame:
 def approx_observed_cells(spark: SparkSession, root: str) -> DataFrame:
     """Distinct cells seen certain per UTC month of valid scenes (exact counts)."""
     t = _open(spark, root)
-    valid, small = jobs.scene_list(_valid(t))
-    return fold.observed_cells_per_month(_resampled(t, valid, dedupe=False, small=small), valid)
+    valid = jobs.scene_list(_valid(t))
+    return fold.observed_cells_per_month(jobs.scene_observations(_inputs(t), valid, GRID), valid)
 
 
 def snow_cover_timeseries(spark: SparkSession, root: str) -> DataFrame:
@@ -365,6 +422,13 @@ def largest_snow_patches(spark: SparkSession, root: str, k: int = 10) -> DataFra
     return patches.largest_patches(patches.patch_sizes(_snow_labels(_open(spark, root))), k)
 
 
+def patch_change(spark: SparkSession, root: str) -> DataFrame:
+    """Snow patches of the saved and of the newly folded state, matched by shared cells."""
+    t = _open(spark, root)
+    new = patches.label_patches(_fold_job(t).state, GRID, "snow", False).select("y", "x", "comp")
+    return patches.patch_change(_snow_labels(t).checkpoint(), new.checkpoint(), GRID.nx)
+
+
 def patch_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return patches.size_quantiles(patches.patch_sizes(_snow_labels(_open(spark, root))))
 
@@ -501,6 +565,69 @@ def catalog_append(spark: SparkSession, root: str, pairs=None) -> DataFrame:
     return store.read(1)
 
 
+def operator_publish_run(spark: SparkSession, root: str) -> DataFrame:
+    """Fold an operator's scene list, publish the outlines, and read the catalog document back.
+
+    One row per entry of the document: id, datetime, url, updated, and features,
+    the number of features in the new entry's outline file. Without a scene to
+    fold nothing is published, and the entries are those of the live catalog.
+    """
+    t = _open(spark, root)
+    run = session.job_dir(spark, "operator", root)
+    before = cat.CatalogStore(spark, f"{run}/catalog").current_version()
+    jobs.update_run(
+        spark, _inputs(t), _state(t), t.snow_catalog, run, GRID, explicit=t.explicit_scenes,
+        snow_limit=DEFAULT_LIMIT, nonsnow_limit=DEFAULT_LIMIT, base_url=BASE_URL_FALLBACK,
+    )
+    live = cat.CatalogStore(spark, f"{run}/catalog")
+    version = live.current_version()
+    if version == before:
+        old = live.read() if version > 0 else t.snow_catalog
+        return old.select("id", "datetime", "url", F.lit(None).cast("double").alias("updated"), F.lit(None).cast("long").alias("features"))
+    entries = cat.read_document(spark, f"{run}/geojson/catalog-{version}.json")
+    newest = entries.orderBy(F.col("id").desc()).first()
+    n = geojson.count_features(spark, f"{run}/geojson/" + newest["url"].rpartition("/")[2])
+    return entries.withColumn("features", F.when(F.col("id") == newest["id"], F.lit(n)).cast("long"))
+
+
+def published_area_history(spark: SparkSession, root: str) -> DataFrame:
+    """The snow area of every catalog entry's outlines."""
+    t = _open(spark, root)
+    return fill.published_areas(t.snow_catalog, geojson.read_features(t.published_features), GRID)
+
+
+def published_map_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Published outlines as grid cells, with the number of features that cover each."""
+    t = _open(spark, root)
+    return fill.covered_cells(fill.valid_features(geojson.read_features(t.published_features)), GRID)
+
+
+def state_restore(spark: SparkSession, root: str) -> DataFrame:
+    """The state rebuilt without a saved one: the newest published outlines, then all scenes since.
+
+    Outlines tell snow only, so other cells start unknown. `source` says whether a
+    scene or an outline gave the value. The state is saved as a new version.
+    """
+    t = _open(spark, root)
+    parsed = fill.valid_features(geojson.read_features(t.published_features))
+    usable = t.snow_catalog.join(parsed.select("url").distinct(), "url", "left_semi")
+    newest = usable.orderBy(F.col("datetime").desc(), F.col("id").desc()).first()
+    start, since = st.blank_state(spark, GRID), None
+    if newest is not None:
+        since = newest["datetime"]
+        snow = fill.covered_cells(parsed.where(F.col("url") == newest["url"]), GRID)
+        start = fold.overlay(start, snow.select("y", "x", F.lit(1).alias("v"))).checkpoint()
+    chosen = jobs.scene_list(sc.with_rank(_valid(t).where(sc.time_window(since, None))))
+    last = fold.last_certain_ranked(jobs.scene_observations(_inputs(t), chosen, GRID)).checkpoint()
+    newest_ts = chosen.agg(F.max("ts")).first()[0]
+    store = StateStore(spark, session.new_run_dir(spark, "restored"))
+    ts = since if newest_ts is None else newest_ts
+    saved = store.write_version(fold.overlay(start, last), GRID.grid_id, GRID.nx, GRID.ny, ts, 0)
+    seen = last.select("y", "x", F.lit("scene").alias("seen"))
+    source = F.coalesce("seen", F.when(F.col("v") == 1, F.lit("outline")))
+    return store.read_pixels(saved).join(seen, ["y", "x"], "left").select("y", "x", "v", source.alias("source"))
+
+
 def _publish(spark: SparkSession, root: str, dry_run: bool = False, wipe: bool = False) -> DataFrame:
     """The catalog after publishing the outlines of the state under `root`.
 
@@ -509,9 +636,16 @@ def _publish(spark: SparkSession, root: str, dry_run: bool = False, wipe: bool =
     t = _open(spark, root)
     m = st.read_manifest_table(spark, t.path("state_manifest"))
     shared = session.lasting_dir(spark, "publish", root)
-    old = jobs.readable(lambda: t.snow_catalog) if wipe else t.snow_catalog
+    home = session.job_dir(spark, "publish", root)
+    live = cat.CatalogStore(spark, home + "/catalog")
+    if live.current_version() > 0:
+        old = live.read()
+        if not (dry_run or wipe) and old.orderBy(F.col("id").desc()).first()["datetime"] == m.state_ts:
+            return old  # this state is the one published last
+    else:
+        old = jobs.readable(lambda: t.snow_catalog) if wipe else t.snow_catalog
     base = BASE_URL_FALLBACK if old is None else jobs.catalog_base_url(old, BASE_URL_FALLBACK)
-    out = jobs.dry_run_root(spark, shared) if dry_run else session.job_dir(spark, "publish", root)
+    out = jobs.dry_run_root(spark, shared) if dry_run else home
     p = jobs.publish(
         spark,
         _outlines(t).features(),
@@ -597,6 +731,13 @@ def rgba_to_grid(spark: SparkSession, root: str) -> DataFrame:
     return resample.resample(rg.classify(t.rgba_pixels), lat_map, lon_map, key="image_id", row="y", col="x")
 
 
+def image_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per aligned image, the grid cells on which it and the saved state agree and differ."""
+    t = _open(spark, root)
+    images = rg.corner_table(t.image_corners, t.rgba_pixels).where("aligned").select("image_id")
+    return rg.agreement(images, rgba_to_grid(spark, root), t.snow_state)
+
+
 # --- reference SQL -----------------------------------------------------------------
 
 _SQL_DIR = Path(__file__).parent / "sql"

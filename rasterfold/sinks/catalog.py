@@ -55,6 +55,8 @@ def new_entries(spark: SparkSession, pairs) -> DataFrame:
 
 
 class CatalogStore:
+    """Catalog versions; each names the state version whose outlines it added, if it added any."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -62,7 +64,7 @@ class CatalogStore:
     def versions(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(
-                "id long, datetime double, url string, version int"
+                "id long, datetime double, url string, state long, version int"
             ).parquet(self.root)
         except AnalysisException:
             return None
@@ -81,12 +83,18 @@ class CatalogStore:
         version = self.current_version() if version is None else version
         return v.where(F.col("version") == version).select("id", "datetime", "url")
 
-    def write(self, catalog: DataFrame, version: int) -> str:
+    def published_states(self) -> set[int]:
+        """State versions whose outlines are in the catalog."""
+        v = self.versions()
+        return set() if v is None else {r["state"] for r in v.where("state is not null").select("state").distinct().collect()}
+
+    def write(self, catalog: DataFrame, version: int, state: int | None = None) -> str:
         """Commit `catalog` as `version`: one file, also where a stopped attempt left a folder without rows."""
         if version <= self.current_version():
             raise FileExistsError(f"catalog version {version} is already committed below {self.root}")
         path = f"{self.root}/version={version}"
-        catalog.select("id", "datetime", "url").coalesce(1).write.mode("append").parquet(path)
+        rows = catalog.select("id", "datetime", "url", F.lit(state).cast("long").alias("state"))
+        rows.coalesce(1).write.mode("append").parquet(path)
         return path
 
 
@@ -107,6 +115,12 @@ def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
     return doc.select(F.inline("data")).select("id", "datetime", "url")
 
 
+def read_document(spark: SparkSession, path: str) -> DataFrame:
+    """Entries of a published catalog document with its time `updated`."""
+    doc = spark.read.option("multiLine", True).schema(CATALOG_DOCUMENT).json(path)
+    return doc.select("updated", F.inline("data")).select("id", "datetime", "url", "updated")
+
+
 def write_catalog_json(catalog: DataFrame, path: str, bucket: str, updated: float) -> None:
     """Write the catalog as one JSON document: version, bucket, updated and the entries by id.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,6 +77,12 @@ def write_feature_collection(feats: DataFrame, path: str) -> None:
     write_document(lines.repartition(1).sortWithinPartitions("part", "comp").select("feature"), path)
 
 
+def count_features(spark: SparkSession, path: str) -> int:
+    """Number of features in a published FeatureCollection."""
+    doc = spark.read.option("multiLine", True).schema("features array<struct<type: string>>").json(path)
+    return doc.select(F.size("features")).first()[0]
+
+
 def read_features(text: DataFrame, col: str = "feature") -> DataFrame:
     """Parse feature text: valid, n_rings, n_points and the lon/lat extent.
 

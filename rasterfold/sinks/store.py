@@ -34,6 +34,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("mark", T.DoubleType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("evidence_path", T.StringType()),
+        T.StructField("record", T.StringType()),
     ]
 )
 
@@ -49,7 +50,8 @@ class StateStore:
 
     def manifests(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.manifest_root)
+            schema = T.StructType([*MANIFEST_SCHEMA, T.StructField("version", T.IntegerType())])
+            return self.spark.read.schema(schema).parquet(self.manifest_root)
         except AnalysisException:
             return None
 
@@ -93,9 +95,12 @@ class StateStore:
         batch_id: int | None = None,
         evidence_path: str | None = None,
         reuse_pixels: str | None = None,
+        record: str | None = None,
     ) -> Manifest:
         """Write pixels, then the manifest of version previous_version + 1.
 
+        `record` is what the run leaves for later ones, committed with the version.
+
         With `reuse_pixels` (the pixel folder of an earlier version, for a
         version whose raster did not change) no pixels are written; pixel
         folders are never changed after they are written, so sharing one is safe.
@@ -114,11 +119,11 @@ class StateStore:
                 .write.mode("errorifexists")
                 .parquet(path)
             )
-        row = [(grid_id, nx, ny, state_ts, path, mark, batch_id, evidence_path)]
+        row = [(grid_id, nx, ny, state_ts, path, mark, batch_id, evidence_path, record)]
         self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.manifest_root}/version={version}"
         )
-        return Manifest(grid_id, nx, ny, state_ts, version, path, mark, batch_id, evidence_path)
+        return Manifest(grid_id, nx, ny, state_ts, version, path, mark, batch_id, evidence_path, record)
 
     def manifest_frame(self, manifest: Manifest) -> DataFrame:
         return self.spark.createDataFrame(

@@ -117,3 +117,26 @@ def corner_axes(table: DataFrame) -> DataFrame:
 def unaligned(table: DataFrame) -> DataFrame:
     """Images whose corners are not axis aligned: reported, never resampled."""
     return table.where(~F.col("aligned")).select("image_id", F.lit("corners not axis aligned").alias("reason"))
+
+
+def agreement(images: DataFrame, on_grid: DataFrame, state: DataFrame) -> DataFrame:
+    """Per image of `images`, its certain grid cells (`on_grid`) against the state's values.
+
+    image_only and state_only count cells where only that one has snow and the
+    other has none; filled counts cells unknown in the state. agreement is the
+    share of equal cells among those certain in both, null without any.
+    """
+    j = on_grid.join(state.select("y", "x", F.col("v").alias("s")), ["y", "x"])
+    v, s = F.col("v"), F.col("s")
+    cases = {
+        "both_snow": (v == 1) & (s == 1),
+        "both_nosnow": (v == -1) & (s == -1),
+        "image_only": (v == 1) & (s == -1),
+        "state_only": (v == -1) & (s == 1),
+        "filled": s == 0,
+    }
+    counts = j.groupBy("image_id").agg(*[F.count_if(c).alias(n) for n, c in cases.items()])
+    same, other = F.col("both_snow") + F.col("both_nosnow"), F.col("image_only") + F.col("state_only")
+    return images.join(counts, "image_id", "left").na.fill(0, list(cases)).select(
+        "image_id", *cases, F.when(same + other > 0, same / (same + other)).alias("agreement")
+    )

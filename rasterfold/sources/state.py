@@ -35,6 +35,7 @@ class Manifest:
     mark: float | None = None
     batch_id: int | None = None
     evidence_path: str | None = None
+    record: str | None = None
 
 
 def read_parquet_or_missing(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -60,6 +61,7 @@ def manifest_from_row(row) -> Manifest:
         mark=d.get("mark"),
         batch_id=d.get("batch_id"),
         evidence_path=d.get("evidence_path"),
+        record=d.get("record"),
     )
 
 
@@ -114,6 +116,18 @@ def domain_problems(state: DataFrame, grid: Grid) -> DataFrame:
     return value.unionByName(repeat).unionByName(missing).unionByName(outside)
 
 
+def is_sound(state: DataFrame, grid: Grid) -> bool:
+    """Whether `state` has no domain problems, in one pass: every cell once, with -1, 0 or 1."""
+    x, y = F.col("x"), F.col("y")
+    good = F.col("v").isin(-1, 0, 1) & x.between(0, grid.nx - 1) & y.between(0, grid.ny - 1)
+    r = state.agg(
+        F.count("*").alias("n"),
+        F.count_if(good).alias("good"),
+        F.count_distinct(F.when(good, y * grid.nx + x)).alias("cells"),
+    ).first()
+    return r["n"] == r["good"] == r["cells"] == grid.cells
+
+
 def distinct_values(state: DataFrame) -> DataFrame:
     return state.select("v").distinct().select("v", F.col("v").isin(-1, 0, 1).alias("in_domain"))
 
