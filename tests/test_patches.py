@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rasterfold.grid import Grid
+from rasterfold.grid import ALPS_300M, Grid
 from rasterfold.operators import patches
 
 # A small grid for hand-made rasters (width 6, height 5).
@@ -78,3 +78,28 @@ def test_filter_both_runs_snow_first(spark, raster):
     # Filling first would have closed the ring instead.
     other = patches.drop_small_snow(patches.fill_small_nonsnow(st, TINY, 9, False), TINY, 2, False)
     assert as_rows(other) == ["######"] * 5
+
+
+def test_patch_change_kinds(spark, raster):
+    def labels(rows):
+        return patches.label_patches(raster(rows), ALPS_300M, "snow").select("y", "x", "comp")
+
+    old = labels(["##.#.#.###", "..........", "###..#....", "..........", "#.#.#.#..."])
+    new = labels(["###..#.#.#", "..........", "##..##..##", "..........", "###.#.#.##", "......#..."][:5])
+    got = {(r["old_comp"], r["new_comp"]): (r["kind"], r["old_cells"], r["new_cells"], r["shared_cells"]) for r in patches.patch_change(old, new, ALPS_300M.nx).collect()}
+    w = ALPS_300M.nx
+    assert got == {
+        (0, 0): ("grew", 2, 3, 2),
+        (3, None): ("vanished", 1, 0, 0),
+        (5, 5): ("same_size", 1, 1, 1),
+        (7, 7): ("split", 3, 1, 1),
+        (7, 9): ("split", 3, 1, 1),
+        (2 * w, 2 * w): ("shrank", 3, 2, 2),
+        (2 * w + 5, 2 * w + 4): ("grew", 1, 2, 1),
+        (None, 2 * w + 8): ("appeared", 0, 2, 0),
+        (4 * w, 4 * w): ("merged", 1, 3, 1),
+        (4 * w + 2, 4 * w): ("merged", 1, 3, 1),
+        (4 * w + 4, 4 * w + 4): ("same_size", 1, 1, 1),
+        (4 * w + 6, 4 * w + 6): ("same_size", 1, 1, 1),
+        (None, 4 * w + 8): ("appeared", 0, 2, 0),
+    }
