@@ -22,9 +22,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rasterfold.llm.common import GAP, fresh, stored
+from rasterfold.llm.common import GAP, fresh, looked_up, stored
 
-BLOCK_CHARS = 16384
+BLOCK_CHARS = 1024
 
 
 def _numbered(distinct: DataFrame, *by: str) -> DataFrame:
@@ -33,13 +33,13 @@ def _numbered(distinct: DataFrame, *by: str) -> DataFrame:
 
 
 def _name_blocks(blocks: DataFrame, places: DataFrame) -> DataFrame:
-    """`places` (row, pos, print, ...) with the name of each block; `blocks` has print and block."""
+    """`places` (row, pos, print, ...) with the name of each block; `blocks` has row, pos, print and block."""
     distinct = blocks.select("print", "block").distinct()
     names = stored(_numbered(distinct, "print", "block").select("print", "name"))
     shared = stored(names.groupBy("print").count().where("count > 1").select("print"))
     if shared.isEmpty():
-        return places.join(names, "print")
-    single = places.join(names.join(shared, "print", "left_anti"), "print")
+        return looked_up(places, names, "print")
+    single = looked_up(places, stored(names.join(shared, "print", "left_anti")), "print")
     clashing = blocks.join(shared, "print", "left_semi")
     by_text = stored(_numbered(clashing.select("block").distinct(), "block"))
     # Negative names stay apart from those above.
@@ -71,9 +71,9 @@ def text_classes(
     cut = F.when(F.col("bare") == "", F.array(F.lit(""))).otherwise(
         F.regexp_extract_all("bare", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
     )
-    # The row number is given before the blocks of a row are spread, in the same
-    # task, and read from the stored table afterwards.
-    places = stored(
+    # Row numbers are given once and stored with the blocks: a second reading of
+    # `docs` may be split in another way and would number the rows differently.
+    blocks = stored(
         rows.withColumn("text_sha256", F.sha2(F.col("bare").cast("binary"), 256))
         .withColumn("row", F.monotonically_increasing_id())
         .withColumn("cut", cut)
@@ -81,16 +81,9 @@ def text_classes(
             "row", "doc_id", "text_chars", "text_sha256", F.size("cut").alias("n"), F.posexplode("cut").alias("pos", "block")
         )
         .withColumn("print", fingerprint(F.col("block")))
-        .drop("block")
-    )
-    blocks = rows.withColumn("row", F.monotonically_increasing_id()).select(
-        "row", F.posexplode(cut).alias("pos", "block")
-    )
-    level = stored(
-        _name_blocks(blocks.withColumn("print", fingerprint(F.col("block"))), places.select("row", "pos", "n", "print")).select(
-            "row", "pos", "n", "name"
-        )
     )
+    places = blocks.drop("block")
+    level = stored(_name_blocks(blocks, places.select("row", "pos", "n", "print")).select("row", "pos", "n", "name"))
     whole = level.where("n = 1").select("row", F.lit(0).alias("depth"), "name")
     depth = 0
     longest = places.agg(F.max("n")).first()[0] or 1
@@ -113,14 +106,15 @@ def text_classes(
         whole = whole.unionByName(level.where("n = 1").select("row", F.lit(depth).alias("depth"), "name"))
     named = stored(
         places.where("pos = 0").select("row", "doc_id", "text_chars", "text_sha256").join(whole, "row")
+        .withColumn("class", F.struct("depth", "name")).drop("depth", "name")
     )
     first = F.min(F.struct(-F.col("text_chars"), F.col("doc_id").isNull(), "doc_id", "row"))
     classes = stored(
-        named.groupBy("depth", "name")
+        named.groupBy("class")
         .agg(F.count("*").alias("group_size"), first.alias("first"))
-        .select("depth", "name", "group_size", F.col("first.doc_id").alias("keep_id"), F.col("first.row").alias("keep_row"))
+        .select("class", "group_size", F.col("first.doc_id").alias("keep_id"), F.col("first.row").alias("keep_row"))
     )
-    return named.join(classes, ["depth", "name"]).select(
+    return looked_up(named, classes, "class").select(
         "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256", "text_chars"
     )
 

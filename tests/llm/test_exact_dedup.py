@@ -1,10 +1,12 @@
 """Exact deduplication against a dictionary of white-space-free texts."""
 
 import hashlib
+import itertools
 import re
 
 from pyspark.sql import functions as F
 
+from rasterfold.llm import exact_dedup
 from rasterfold.llm.exact_dedup import text_classes, without_copies
 
 # Invented texts: copies with other white space, ties, null, blank, long ones.
@@ -54,3 +56,23 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     assert left.columns == docs.columns
     want = sorted({r[1] for r in expected(ROWS)}, key=str)
     assert sorted((r["doc_id"] for r in left.collect()), key=str) == want
+
+
+def test_no_row_is_lost_when_tables_are_split_anew(spark, tmp_path, monkeypatch):
+    # Fingerprints clash, and each stored table is followed by another way of splitting files.
+    rows = [(i, f"text {i % 700} " * (1 + i % 3)) for i in range(2000)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(6).write.parquet(f"{tmp_path}/docs")
+    name, store = "spark.sql.files.maxPartitionBytes", exact_dedup.stored
+    before, sizes = spark.conf.get(name), itertools.cycle(["3k", "900k", "9k", "40k"])
+
+    def stored(df):
+        out = store(df)
+        spark.conf.set(name, next(sizes))
+        return out
+
+    monkeypatch.setattr(exact_dedup, "stored", stored)
+    try:
+        got = text_classes(spark.read.parquet(f"{tmp_path}/docs"), 9, lambda b: F.length(b).cast("long")).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted((r["doc_id"], r["keep_id"], r["group_size"], r["kept"], r["text_sha256"]) for r in got) == sorted(expected(rows))
