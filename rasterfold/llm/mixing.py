@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from rasterfold.llm.common import WORD, fresh, stored
 
+#: Words in a block at most; blocks are smaller where a source has a small target.
 BLOCK_WORDS = 64
 SHARDS = 2048
 SEED = 17
@@ -89,6 +90,8 @@ def _quotas(rows: list, weights: Sequence[float], share: float, max_repeats: flo
     names = sorted(by_source, key=lambda s: (s is None, s or ""))
     sizes = [sum(r["words"] for r in by_source[s]) for s in names]
     targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(names))], share, max_repeats)
+    # At least 20 blocks for each source keep it within a few hundredths of its target.
+    block_words = max(1, min(block_words, int(min((t for t in targets if t > 0), default=0) / 20)))
     fits = [int(-(-max_repeats * size // block_words)) for size in sizes]
     blocks = highest_quotients(targets, round(sum(targets) / block_words), fits)
     out = []
@@ -195,7 +198,7 @@ def mixed_corpus(docs: DataFrame, **settings) -> DataFrame:
     apart; of rows that repeat one with the same number of words, each is taken
     like the first.
     """
-    times, size, key = fresh(docs, "times", "size", "doc_key")
+    times, size, key, words = fresh(docs, "times", "size", "doc_key", "words")
     laid = _laid(docs, **settings).where("size > 0")
     begin = F.coalesce(F.min(F.when(F.col("at") >= F.col("start"), F.col("at"))).over(Window.partitionBy("source", "shard")), F.lit(0))
     # In round k the document lies at `at` + k * shard_words; those before `begin` start in round 1.
@@ -207,6 +210,6 @@ def mixed_corpus(docs: DataFrame, **settings) -> DataFrame:
         .dropDuplicates(["doc_id", "size"])
         .select(F.col("doc_id").alias(key), F.col("size").alias(size), F.explode(F.sequence(F.lit(1), "times")).alias(times))
     )
-    counted = docs.withColumn(size + "_", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    joined = counted.join(taken, (counted["doc_id"].eqNullSafe(taken[key])) & (counted[size + "_"] == taken[size]))
+    counted = docs.withColumn(words, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    joined = counted.join(taken, (counted["doc_id"].eqNullSafe(taken[key])) & (counted[words] == taken[size]))
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -80,3 +80,15 @@ def test_mixed_corpus_has_whole_documents_near_the_mix(spark):
 
 def test_empty_table(spark):
     assert mix(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_many_small_sources_come_near_their_targets(spark):
+    rows = [(i, "one two three four five six seven eight nine ten", f"s{i:04}") for i in range(1000)]
+    got = mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(abs(r["taken"] - r["target"]) <= 1 for r in got)
+
+
+def test_columns_with_like_names_are_kept(spark):
+    rows = [(i, "a b c " * (i + 1), "s", "mine", "too") for i in range(9)]
+    mixed = mixed_corpus(spark.createDataFrame(rows, "doc_id long, text string, source string, size_ string, words string"))
+    assert {(r["size_"], r["words"]) for r in mixed.collect()} == {("mine", "too")}
