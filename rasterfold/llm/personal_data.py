@@ -121,13 +121,15 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             written_out = ("(" in text or "[" in text) and _AT.search(text)
             if "@" in text or written_out or digit(text):
                 spans = exact_spans(text)
-                taken = [(a, b) for a, _, b in spans]
+                taken = bytearray(len(text))  # 1 for each character inside a span
+                for a, _, b in spans:
+                    taken[a:b] = b"\1" * (b - a)
                 more = [f"{KINDS[k]}:{a}:{b}:{votes(text, a, k, b, True)}" for a, k, b in spans]
                 for name, sign, pattern in _LOOSE:
                     if written_out if sign == "at" else sign in text:
                         for m in pattern.finditer(text):
-                            if all(m.end() <= a or b <= m.start() for a, b in taken):
-                                taken.append(m.span())
+                            if taken.find(1, *m.span()) < 0:
+                                taken[m.start() : m.end()] = b"\1" * (m.end() - m.start())
                                 more.append(f"{name}:{m.start()}:{m.end()}:{votes(text, m.start(), KINDS.index(name), m.end(), False)}")
             exact.append([f"{KINDS[k]}:{a}:{b}" for a, k, b in spans])
             voted.append(more)

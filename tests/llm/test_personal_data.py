@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pyarrow as pa
 
@@ -54,3 +55,10 @@ def test_written_out_addresses_in_any_case():
 
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_many_spans_in_one_text_take_seconds(spark):
+    text = " ".join(f"name{i} (at) host{i} (dot) com, user{i}@mail.example" for i in range(50000))
+    began = time.perf_counter()
+    row = personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert len(row["exact"]) == 50000 and time.perf_counter() - began < 60
