@@ -14,7 +14,7 @@ import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rasterfold.llm.common import GAP, WORD, let
+from rasterfold.llm.common import GAP, WORD, fresh, let
 
 SAMPLE_ROWS = 1000
 WINDOW_WORDS = 8
@@ -85,13 +85,34 @@ def rules() -> dict[str, Column]:
     }
 
 
+def _seconds(rows: DataFrame, value: Column) -> float:
+    """Time to add up `value` over `rows`: the shortest of three, as the first compiles code."""
+    times = []
+    for _ in range(3):
+        began = time.perf_counter()
+        rows.agg(F.sum(value)).collect()
+        times.append(time.perf_counter() - began)
+    return min(times)
+
+
 def cascade_order(sample: DataFrame, checks: dict[str, Column]) -> list[str]:
-    """Rule names by rejections per second on `sample`, highest first."""
+    """Rule names by rejections per second on `sample`, highest first.
+
+    `sample` should be persisted; it is filled before any rule runs. A rule's time
+    is what it adds to a run without a rule, over so many repeats of each row that
+    it outweighs the run itself.
+    """
+    sample.count()
     gain = {}
     for name, fails in checks.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.sum(fails.cast("int"))).first()[0] or 0
-        gain[name] = rejected / (time.perf_counter() - began)
+        rejected = sample.agg(F.count_if(fails)).first()[0]
+        for repeats in (4, 64):
+            (again,) = fresh(sample, "again")
+            rows = sample.withColumn(again, F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+            idle, busy = _seconds(rows, F.col(again)), _seconds(rows, fails.cast("int"))
+            if busy > 2 * idle:
+                break
+        gain[name] = rejected / max((busy - idle) / repeats, 1e-6)
     return sorted(checks, key=lambda name: -gain[name])
 
 

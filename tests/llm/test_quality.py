@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 
-from rasterfold.llm.quality import judged
+from pyspark.sql import functions as F
+
+from rasterfold.llm.quality import cascade_order, judged, measured
 
 LINE = "one two three four five six seven eight nine ten eleven twelve\n"
 # Invented texts: null, blank, repeated lines and windows that overlap themselves, other white space.
@@ -32,3 +34,13 @@ def test_measures_equal_plain_python(spark):
 
 def test_empty_table(spark):
     assert judged(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_slow_rules_run_last(spark):
+    docs = spark.createDataFrame([(i, f"{LINE} {i}") for i in range(400)], "doc_id long, text string")
+    sample = measured(docs).persist()
+    # Both reject every text; one hashes its words a hundred times before.
+    slow = F.size(F.filter(F.sequence(F.lit(1), F.lit(100)), lambda k: F.sha2(F.concat("text", k.cast("string")), 512) != "")) == 100
+    for checks in ({"slow": slow, "quick": F.col("n_words") > 1}, {"quick": F.col("n_words") > 1, "slow": slow}):
+        assert cascade_order(sample, checks) == ["quick", "slow"]
+    sample.unpersist()
