@@ -4,8 +4,8 @@ Text is read in windows of fixed length that together cover every byte. One
 gated recurrent layer reads a window forwards, another backwards; from both
 states each position gets a probability for every language, and the
 probabilities of a document's letters are averaged. The network is trained in
-numpy by backpropagation through time, on excerpts of a bounded sample of
-documents.
+numpy by backpropagation through time, on pieces drawn at random from the whole
+texts of a bounded sample of documents.
 
 All windows of a piece of text take a step together, so a step is one small
 matrix product over some thousand windows.
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from rasterfold.llm.shingles import slices, text_bytes
 
 WINDOW, HIDDEN = 96, 8
-#: Excerpts learned from: documents for each language, and characters of each.
-SAMPLE, EXCERPT = 600, 400
+#: What is learned from: documents for each language, pieces drawn from them, and characters of a piece.
+SAMPLE, PIECES, PIECE = 600, 900, 300
 UNKNOWN = "und"
 #: Capital ASCII letters are read as small ones.
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -148,17 +148,23 @@ def trained(texts: list[str], labels: list[str], steps: int = 300, batch: int =
     return net, names
 
 
-def learned(docs: DataFrame, sample: int = SAMPLE, excerpt: int = EXCERPT) -> tuple[ByteNetwork, list[str]]:
-    """A network trained on excerpts of up to `sample` rows of `docs` (doc_id, text, lang) per language."""
+def learned(docs: DataFrame, sample: int = SAMPLE, pieces: int = PIECES) -> tuple[ByteNetwork, list[str]]:
+    """A network trained on up to `sample` rows of `docs` (doc_id, text, lang) per language.
+
+    Their whole texts are cut up, and `pieces` for each language are drawn from all.
+    """
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = docs.where("lang is not null").select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= sample)
     # `sample` rows for each language at most.
     chosen = F.broadcast(ids.select("doc_id").distinct())
-    start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.length("text") - excerpt)).cast("int")
+    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "at"), "text")
     rows = (
         docs.where("lang is not null and text is not null")
         .join(chosen, "doc_id", "left_semi")
-        .select("lang", F.substring(F.col("text"), start, F.lit(excerpt)).alias("text"))
+        .select("lang", "doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))).alias("at", "text"))
+        .withColumn("n", F.row_number().over(drawn))
+        .where(F.col("n") <= pieces)
+        .select("lang", "text")
         .collect()
     )
     rows.sort()
