@@ -88,20 +88,16 @@ def _signature(e: DataFrame):
     return (r["n"], r["h"])
 
 
-def component_roots(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
     """v, comp for every vertex with an edge; comp = smallest vertex of its component."""
     spark = edges.sparkSession
     checkpoint_dir(spark)
     e = edges.checkpoint(eager=True)
     sig = _signature(e)
-    for _ in range(max_rounds):
+    before = None
+    while sig != before:
         e = _small_star(_large_star(e)).checkpoint(eager=True)
-        new_sig = _signature(e)
-        if new_sig == sig:
-            break
-        sig = new_sig
-    else:
-        raise RuntimeError("connected components did not converge")
+        before, sig = sig, _signature(e)
     # After convergence every component is a star around its smallest vertex.
     leaves = e.select(F.col("b").alias("v"), F.col("a").alias("comp"))
     centres = e.select(F.col("a").alias("v"), F.col("a").alias("comp")).distinct()

@@ -9,7 +9,7 @@ from rasterfold.grid import ALPS_300M
 from rasterfold.plans import jobs
 from rasterfold.sinks.catalog import CatalogStore, new_entries
 from rasterfold.sinks.document import write_document
-from rasterfold.sources.state import Manifest
+from rasterfold.sources.state import Manifest, blank_state
 from test_streaming import build
 
 G = ALPS_300M
@@ -82,7 +82,7 @@ def test_update_runs_continue_from_each_other(spark, tmp_path):
     files, pixels, lat, lon = build(spark)
     early = files.where("path not like '%20200115%'")
     state = jobs.StateInput(
-        spark.range(20).selectExpr("cast(id div 5 as int) y", "cast(id % 5 as int) x", "cast(0 as tinyint) v"),
+        blank_state(spark, G),
         Manifest(G.grid_id, G.nx, G.ny, None),
     )
     catalog = new_entries(spark, []).selectExpr("position id", "datetime", "url")
