@@ -60,15 +60,24 @@ TEMPLATES = {
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
-    "BSD-3-Clause": (
+    # The BSD licenses open alike; only further clauses tell them apart.
+    "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
+    "BSD-3-Clause": (
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
 }
+#: Further licenses that are found by their SPDX line only.
+SPDX_ONLY = ("BSD-2-Clause", "BSL-1.0", "CC0-1.0", "EUPL-1.2")
+for _name in (*(n for n in TEMPLATES if n != "BSD"), *SPDX_ONLY):
+    TEMPLATES[_name] = (*TEMPLATES.get(_name, ()), f"SPDX-License-Identifier: {_name}")
 WIDTH, CONTAINED = 3, 0.8
 BANDS, BAND_ROWS = 8, 2
 #: Windows (shingles, step) and the template length from which each is used.
@@ -84,6 +93,8 @@ def _keys(found: np.ndarray, size: int, step: int) -> np.ndarray:
     """Band keys (bands x windows) of the windows of `size` shingles at every `step`."""
     starts = np.arange(0, max(0, len(found) - size + 1), step)
     keys = np.zeros((BANDS, len(starts)), np.uint64)
+    if not len(starts):
+        return keys
     for k, factor in enumerate(_FACTORS):
         hashed = found * factor
         least, reach = hashed, 1

@@ -42,3 +42,14 @@ def test_file_headers_name_their_license(spark):
 
 def test_empty_table(spark):
     assert license_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_bsd_licenses_and_spdx_lines_are_told_apart(spark):
+    opening, third = TEMPLATES["BSD"][0], TEMPLATES["BSD-3-Clause"][0]
+    rows = [(1, opening), (2, f"{opening}:\n1. {third}")]
+    names = ["BSD-2-Clause", "BSD-3-Clause", "MIT", "GPL-2.0", "GPL-3.0", "CC-BY-4.0", "CC-BY-SA-4.0"]
+    rows += [(10 + i, f"# SPDX-License-Identifier: {n}\nimport os") for i, n in enumerate(names)]
+    got = {}
+    for r in license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got.setdefault(r["doc_id"], set()).add(r["license"])
+    assert got == {1: {"BSD"}, 2: {"BSD", "BSD-3-Clause"}} | {10 + i: {n} for i, n in enumerate(names)}
