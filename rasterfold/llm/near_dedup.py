@@ -19,7 +19,9 @@ leads most of their buckets. First each text is compared with one leader only;
 then leaders are compared with all texts of other classes in their buckets and
 make room for the next, until a round finds no further link. Texts whose buckets
 still hold several classes, such as letters written on one form, are then
-matched by their rarest shingles, which misses no link between them.
+matched by their rarest shingles, which misses no link within a bucket. Where
+even the rarest are common, as in texts put together from the same clauses, only
+texts of one bucket are matched, so unlike texts are not compared.
 
 Verification. A link needs a Jaccard similarity of the two sets of shingles of
 at least the threshold. Classes are the connected components of the links.
@@ -41,8 +43,10 @@ from rasterfold.operators.components import component_roots
 
 WIDTH = 5
 SIMILARITY = 0.8
-#: A pair at 0.8 shares a bucket with probability 1 - (1 - 0.8 ** 4) ** 20 = 0.99997.
-BANDS, BAND_ROWS = 20, 4
+#: A pair at 0.8 shares a bucket with probability 1 - (1 - 0.8 ** 6) ** 30 = 0.9999, one at 0.3 with 0.02.
+BANDS, BAND_ROWS = 30, 6
+#: A shingle of more texts than this pairs only those that share a bucket.
+FEW_TEXTS = 50
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
 
@@ -145,32 +149,46 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(alike).select(*pairs.columns)
 
 
-def _rare_links(texts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """a, b: every link between `texts` (node, class) of different classes.
+def _spread(items: DataFrame, *by: str) -> DataFrame:
+    """How the texts of each value of `by` spread over classes; values of a single class are left out.
+
+    n is their number, least their smallest set and main the class with most of them.
+    """
+    return (
+        items.groupBy(*by, "class")
+        .agg(F.count("*").alias("n"), F.min("size").alias("least"))
+        .groupBy(*by)
+        .agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.count("*").alias("classes"), F.max_by("class", F.struct("n", "class")).alias("main"))
+        .where("classes > 1")
+        .drop("classes")
+    )
+
+
+def _rare_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """a, b: every link between texts of different classes that share a bucket (`members`: key, node, class).
 
     Shingles are ordered by the number of texts that have them, the rarest
     first. All that two texts share comes from their first common shingle on,
     so the shingles left there bound their similarity, and only pairs that can
     still reach the threshold are compared.
     """
+    texts = members.select("node", "class").distinct()
     items = texts.join(sets, "node").select("node", "class", F.size("items").alias("size"), F.explode("items").alias("item"))
-    # Shingles of a single class cannot link two. `main` is the class with most of the texts.
-    spread = (
-        items.groupBy("item", "class")
-        .agg(F.count("*").alias("n"), F.min("size").alias("least"))
-        .groupBy("item")
-        .agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.count("*").alias("classes"), F.max_by("class", F.struct("n", "class")).alias("main"))
-        .where("classes > 1")
-    )
     rarest_last = Window.partitionBy("node").orderBy(F.desc("n"), F.desc("item"))
-    left = items.join(spread, "item").withColumn("left", F.row_number().over(rarest_last))
+    # Shingles of a single class cannot link two.
+    left = items.join(_spread(items, "item"), "item").withColumn("left", F.row_number().over(rarest_last))
     able = _enough(F.col("left"), F.col("size"), F.col("least"), similarity) & (F.col("left") >= similarity * F.col("size"))
-    kept = stored(left.where(able).select("item", "node", "class", "size", "left", "main"))
+    kept = stored(left.where(able).select("item", "node", "class", "size", "left", "main", "n"))
+    rare = kept.where(F.col("n") <= FEW_TEXTS).withColumn("key", F.lit(0).cast("long"))
+    common = kept.where(F.col("n") > FEW_TEXTS).drop("main", "n").join(members.select("node", "key"), "node")
+    common = common.join(_spread(common, "key", "item").select("key", "item", "main"), ["key", "item"])
+    places = stored(rare.drop("n").unionByName(common))
     # Texts of the main class are never paired with each other, so a large class costs no more than its size.
-    one, two = kept.where("class != main").alias("one"), kept.alias("two")
-    apart = F.expr("one.item = two.item and one.class != two.class and (two.class = two.main or one.node < two.node)")
+    one, two = places.where("class != main").alias("one"), places.alias("two")
+    same = F.expr("one.item = two.item and one.key = two.key")
+    apart = F.expr("one.class != two.class and (two.class = two.main or one.node < two.node)")
     reach = _enough(F.least("one.left", "two.left"), F.col("one.size"), F.col("two.size"), similarity)
-    pairs = one.join(two, apart & reach).select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
+    pairs = one.join(two, same & apart & reach).select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
     return _links(pairs, sets, similarity)
 
 
@@ -257,9 +275,9 @@ def near_classes(
     rest = led.where("node != lead.node").select("key", F.col("node.id").alias("node")).join(classes, "node", "left")
     rest = stored(rest.select("key", "node", F.coalesce("root", "node").alias("class")))
     mixed_keys = rest.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    texts = stored(rest.join(mixed_keys, "key", "left_semi").select("node", "class").distinct())
-    if not texts.isEmpty():
-        late = stored(_rare_links(texts, sets, similarity).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    rest = stored(rest.join(mixed_keys, "key", "left_semi"))
+    if not rest.isEmpty():
+        late = stored(_rare_links(rest, sets, similarity).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
         if not late.isEmpty():
             classes = _roots(links.unionByName(late))
     rooted = same.join(classes, "node", "left").select("text_a", "text_b", F.coalesce("root", "node").alias("node"))

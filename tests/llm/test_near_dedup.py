@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from rasterfold.llm import near_dedup
 from rasterfold.llm.near_dedup import near_classes, one_of_each_class, signatures
 from rasterfold.llm.shingles import mixed
 
@@ -72,6 +73,30 @@ def test_repeated_passages_do_not_part_texts(spark):
     assert {(r["doc_id"], r["class_id"]) for r in got} == {(d, d - d % 2) for d, _ in rows}
 
 
+def clause_texts(n):
+    # Invented contracts: 12 of 40 clauses each, in any order; every tenth is the one before it with a new last word.
+    rnd, out = random.Random(9), []
+    for k in range(n):
+        picked = rnd.sample(range(40), 12)
+        text = " ".join(f"c{c}-{i}" for c in picked for i in range(25))
+        out.append(out[-1].rsplit(" ", 1)[0] + " new" if k % 10 == 9 else text)
+    return list(enumerate(out))
+
+
+def test_texts_of_common_clauses_are_not_all_compared(spark, monkeypatch):
+    compared, links = [], near_dedup._links
+
+    def counted(pairs, sets, similarity):
+        compared.append(pairs.count())
+        return links(pairs, sets, similarity)
+
+    monkeypatch.setattr(near_dedup, "_links", counted)
+    rows = clause_texts(1200)
+    got = near_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {d: d - (d % 10 == 9) for d, _ in rows}
+    assert sum(compared) < 4 * len(rows), compared
+
+
 def test_rows_without_id_and_repeated_ids(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (1, "a b"), (1, "a b"), (2, None)], "doc_id long, text string")
     got = sorted(map(tuple, near_classes(docs).collect()), key=str)
