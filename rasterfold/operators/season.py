@@ -29,6 +29,52 @@ def longest_snow(daily: DataFrame) -> DataFrame:
     return found.select("y", "x", "best.*", "spells")
 
 
+def gap_filled_cover(daily: DataFrame) -> DataFrame:
+    """Cover on every calendar day of `daily` (day, y, x, v), each cell as on its nearest seen day.
+
+    Of two equally near days the earlier counts. Returns day, seen_cells (seen on
+    that very day), snow_cells, nosnow_cells and mean_gap (days to the nearest seen
+    day, over all cells ever seen).
+
+    An observation holds for a range of days. It is not repeated for each of them:
+    it adds to the day totals where its range starts and takes away where it ends,
+    and the gap, a line falling to its day and rising after it, adds its slope and
+    height in the same way. Only running sums over the days are left.
+    """
+    seen = daily.select("y", "x", "v", F.unix_date("day").alias("t")).checkpoint()
+    ends = seen.agg(F.min("t").alias("first"), F.max("t").alias("last")).first()
+    first, last = (F.lit(ends[k]).cast("int") for k in ("first", "last"))
+    in_time = Window.partitionBy("y", "x").orderBy("t")
+    before, after, t = F.lag("t").over(in_time), F.lead("t").over(in_time), F.col("t")
+    held = seen.select(
+        "v",
+        "t",
+        F.coalesce(before + F.floor((t - before) / 2) + 1, first).cast("int").alias("start"),
+        F.coalesce(t + F.floor((after - t) / 2), last).cast("int").alias("end"),
+    )
+
+    def step(at, seen_here, sign, slope, height):
+        snow, nosnow = (F.when(F.col("v") == k, sign).otherwise(0) for k in (1, -1))
+        values = {"d": at, "seen": F.lit(seen_here), "snow": snow, "nosnow": nosnow, "slope": F.lit(slope), "height": height}
+        return F.struct(*[c.cast("long").alias(n) for n, c in values.items()])
+
+    steps = F.array(
+        step(F.col("start"), 0, 1, -1, t), step(t, 1, 0, 0, F.lit(0)), step(t + 1, 0, 0, 2, -2 * t), step(F.col("end") + 1, 0, -1, -1, t)
+    )
+    sums = ["seen", "snow", "nosnow", "slope", "height"]
+    changes = held.select(F.inline(steps)).groupBy("d").agg(*[F.sum(c).alias(c) for c in sums])
+    days = daily.sparkSession.range(1).where(first.isNotNull()).select(F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias("d"))
+    so_far = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
+    total = days.join(changes, "d", "left").na.fill(0, sums).select("d", "seen", *[F.sum(c).over(so_far).alias(c) for c in sums[1:]])
+    return total.select(
+        F.date_from_unix_date(F.col("d").cast("int")).alias("day"),
+        F.col("seen").alias("seen_cells"),
+        F.col("snow").alias("snow_cells"),
+        F.col("nosnow").alias("nosnow_cells"),
+        ((F.col("slope") * F.col("d") + F.col("height")) / (F.col("snow") + F.col("nosnow"))).alias("mean_gap"),
+    )
+
+
 def contradictions(obs: DataFrame, scenes: DataFrame) -> DataFrame:
     """Per scene, how many of its observations the ones directly before and after both contradict.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rasterfold import session
 from rasterfold.functions.columns import max_date_to_epoch
 from rasterfold.grid import ALPS_300M, grid_by_id
-from rasterfold.operators import contour, fill, fold, patches, resample, season
+from rasterfold.operators import contour, fill, fold, nearest, patches, resample, season
 from rasterfold.operators.components import label_cells
 from rasterfold.plans import jobs, seasons
 from rasterfold.sinks import catalog as cat
@@ -137,6 +137,15 @@ def stream_scene_arrivals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_scene_pairing(spark: SparkSession, root: str) -> DataFrame:
+    """Per scene its pixels by class and whether both they and its listing row have come (both read as streams)."""
+    from rasterfold.streaming import pairing
+
+    t = _open(spark, root)
+    work = session.new_run_dir(spark, "pairing")
+    return pairing.run_pairing_stream(spark, t.path("scene_files"), t.path("scene_pixels"), work).summary()
+
+
 # --- grid and resampling -----------------------------------------------------------
 
 
@@ -318,6 +327,16 @@ def snow_season(spark: SparkSession, root: str) -> DataFrame:
     return season.longest_snow(daily_composite(spark, root))
 
 
+def gap_filled_cover(spark: SparkSession, root: str) -> DataFrame:
+    """Snow and snow-free cells on every day of the season, unseen days filled from the nearest seen one."""
+    return season.gap_filled_cover(daily_composite(spark, root))
+
+
+def cloud_hole_fill(spark: SparkSession, root: str) -> DataFrame:
+    """The saved state with every unknown cell set as its nearest known one."""
+    return nearest.nearest_known(_open(spark, root).snow_state, GRID)
+
+
 def suspect_scenes(spark: SparkSession, root: str) -> DataFrame:
     """Per valid scene, the observations that those directly before and after contradict."""
     t = _open(spark, root)
