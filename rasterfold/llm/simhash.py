@@ -103,12 +103,22 @@ def _long_links(entries: DataFrame) -> DataFrame:
     return named.where("size(by) > 1").select(F.array_min("by").alias("a"), F.explode("by").alias("b")).where("a < b")
 
 
-def near_prints(prints: DataFrame, long: int = LONG) -> DataFrame:
-    """a, b: links between the distinct fingerprints `prints` (print) that join all those within DISTANCE bits."""
+def posted_together(prints: DataFrame) -> DataFrame:
+    """place, posted, print, members: the entries of all posting lists with two or more fingerprints.
+
+    Each fingerprint has 70 entries, which Spark does not see in the size of
+    `prints`. Both sides are therefore shuffled, whatever that size is: a
+    broadcast would bring all entries to the driver.
+    """
     places = F.posexplode(F.array(*[F.col("print").bitwiseAND(_signed(m)) for m in MASKS])).alias("place", "posted")
     entries = prints.select("print", places)
     lists = entries.groupBy("place", "posted").agg(F.count("*").alias("members")).where("members > 1")
-    met = stored(entries.join(lists, ["place", "posted"]))
+    return entries.join(lists.hint("merge"), ["place", "posted"])
+
+
+def near_prints(prints: DataFrame, long: int = LONG) -> DataFrame:
+    """a, b: links between the distinct fingerprints `prints` (print) that join all those within DISTANCE bits."""
+    met = stored(posted_together(prints))
     links = _short_links(met.where(F.col("members") <= long).drop("members"))
     crowded = met.where(F.col("members") > long)
     if not crowded.isEmpty():

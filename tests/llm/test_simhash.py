@@ -5,7 +5,7 @@ import re
 
 import xxhash
 
-from rasterfold.llm.simhash import linked_texts
+from rasterfold.llm.simhash import linked_texts, posted_together
 
 
 def fingerprint(text):
@@ -62,3 +62,10 @@ def test_components_equal_brute_force(spark):
 
 def test_empty_table(spark):
     assert linked_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_entries_of_a_small_table_stay_off_the_driver(spark, tmp_path, capsys):
+    spark.range(1000).selectExpr("xxhash64(id) print").write.parquet(f"{tmp_path}/prints")
+    posted_together(spark.read.parquet(f"{tmp_path}/prints")).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
