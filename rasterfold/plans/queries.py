@@ -110,8 +110,8 @@ def scene_band_check(spark: SparkSession, root: str) -> DataFrame:
 def scene_pixel_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """Scenes with repeated pixel rows; the deduplicated pixel table is written for later jobs."""
     t = _open(spark, root)
-    sc.write_deduplicated_pixels(t.scene_pixels, session.new_run_dir(spark, "scene-pixels-dedup"))
-    return sc.duplicate_report(t.scene_pixels)
+    once = sc.write_deduplicated_pixels(t.scene_pixels, session.new_run_dir(spark, "scene-pixels-dedup"))
+    return sc.duplicate_report(t.scene_pixels, once)
 
 
 def classify_scene_pixels(spark: SparkSession, root: str) -> DataFrame:
