@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rasterfold.functions.copies import first_copies
 from rasterfold.sources import scenes as sc
 from rasterfold.tables import SCENE_PIXELS
 
@@ -63,19 +64,15 @@ class SceneArchive:
         new = first.join(self.scenes().select("scene_id"), "scene_id", "left_anti").select(
             "scene_id", "first.path", "first.ts", F.to_date(F.timestamp_seconds("first.ts")).alias("day")
         )
-        new = new.checkpoint(eager=True)
+        new = sc.scene_list(new)
         n = new.count()
         if n == 0:
             return 0
         batch = uuid.uuid4().hex
-        rows = sc.dedupe_pixels(pixels.join(new.select("scene_id", "day"), "scene_id"))
-        # Ranges of rows: a large scene spreads over tasks, and a date has few files.
-        (
-            rows.repartitionByRange("day", "scene_id", "row")
-            .sortWithinPartitions("day", "scene_id", "row", "col")
-            .write.partitionBy("day")
-            .parquet(f"{self.root}/pixels/batch={batch}")
-        )
+        # Ranges of rows: a large scene spreads over tasks, a date has few files, and copies of a pixel meet.
+        rows = pixels.join(new.select("scene_id", "day"), "scene_id").repartitionByRange("day", "scene_id", "row")
+        rows = first_copies(rows, "day", "scene_id", "row", "col")
+        rows.write.partitionBy("day").parquet(f"{self.root}/pixels/batch={batch}")
         new.coalesce(1).write.parquet(f"{self.root}/scenes/batch={batch}")
         return n
 
