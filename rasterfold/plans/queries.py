@@ -174,13 +174,13 @@ def nearest_resample(spark: SparkSession, root: str) -> DataFrame:
 
 def scene_grid_coverage(spark: SparkSession, root: str) -> DataFrame:
     t = _open(spark, root)
-    valid = _valid(t)
+    valid = jobs.scene_list(_valid(t))
     ids = valid.select("scene_id")
     lat = t.scene_axis_lat.join(ids, "scene_id", "left_semi")
     lon = t.scene_axis_lon.join(ids, "scene_id", "left_semi")
     lat_map, lon_map = resample.scene_axis_maps(lat, lon, GRID)
     pixels = t.scene_pixels.join(ids, "scene_id", "left_semi")
-    res = resample.resample(sc.classify_pixels(pixels, dedupe=True), lat_map, lon_map)
+    res = resample.resample(sc.classify_pixels(pixels, dedupe=False), lat_map, lon_map, dedupe=True)
     return resample.coverage(res, valid, lat_map, lon_map)
 
 
