@@ -319,7 +319,7 @@ def pixel_observation_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_composite(spark: SparkSession, root: str) -> DataFrame:
     t = _open(spark, root)
-    return fold.daily_composite(_resampled(t, _valid_ranked(t), dedupe=False))
+    return fold.daily_composite(_resampled(t, _valid_ranked(t), dedupe=True))
 
 
 def snow_season(spark: SparkSession, root: str) -> DataFrame:
