@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rasterfold.functions.copies import first_copies
 from rasterfold.sources import scenes as sc
 from rasterfold.streaming.arrivals import stream_source
 from rasterfold.streaming.fold import SceneStreamFold
@@ -43,6 +44,11 @@ def listed_scenes(files: DataFrame) -> DataFrame:
     return files.where(F.col("path").endswith(".nc")).select(scene_id.alias("scene_id"), "path", "size_bytes", "modified")
 
 
+def _once(pixels: DataFrame) -> DataFrame:
+    """Each pixel once. Copies meet by their row of the scene, which is the only shuffle."""
+    return first_copies(pixels.repartition("scene_id", "row"), *PIXEL)
+
+
 def _counts(pixels: DataFrame) -> DataFrame:
     v = sc.classify_pixels(pixels, dedupe=False)
     of = {"snow": 1, "unknown": 0, "nosnow": -1}
@@ -97,16 +103,16 @@ class ScenePairing:
         known = self.listing()
         new = self._write("listing", listed_scenes(batch.where("file is not null").select("file.*")).distinct(), attempt)
         listing = known.unionByName(new)
-        ids = listing.select("scene_id").distinct()
-        waiting = batch.where("pixel is not null").select("pixel.*").unionByName(self.held()).dropDuplicates(PIXEL)
-        self._write("held", waiting.join(ids, "scene_id", "left_anti"), attempt)
+        ids = sc.scene_list(listing.select("scene_id").distinct())
+        waiting = batch.where("pixel is not null").select("pixel.*").unionByName(self.held())
+        self._write("held", _once(waiting.join(ids, "scene_id", "left_anti")), attempt)
         ready = waiting.join(ids, "scene_id", "left_semi")
         # Scenes can come in several batches; only the batches that released some of them are read again.
         again = self._committed("counts").join(ready.select("scene_id").distinct(), "scene_id", "left_semi")
         earlier = [r["attempt"] for r in again.select("attempt").distinct().collect()]
         if earlier:
             ready = ready.join(self._all("released").where(F.col("attempt").isin(earlier)), PIXEL, "left_anti")
-        released = self._write("released", ready, attempt)
+        released = self._write("released", _once(ready), attempt)
         self._write("counts", _counts(released), attempt)
         if self.then is not None:
             self.then(released, listing, batch_id)
