@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from rasterfold.grid import ALPS_300M, Grid
 from rasterfold.operators import fold
 from rasterfold.plans.jobs import SceneInputs, StateInput, apply_scenes, current_state, scene_list, scene_observations
+from rasterfold.session import checkpoint_dir
 from rasterfold.sinks.store import StateStore
 from rasterfold.sources import scenes as sc
 from rasterfold.sources.archive import SceneArchive
@@ -53,6 +55,23 @@ def _cells(store: StateStore, given: DataFrame) -> dict[int, tuple]:
     return {r[0]: tuple(r[1:]) for r in counts.collect()}
 
 
+def _seen_by_run(
+    inputs: SceneInputs, scenes: DataFrame, runs: list[tuple[dt.date, float | None]], grid: Grid
+) -> tuple[DataFrame, DataFrame]:
+    """For runs given as (day, state time before it): the scenes that each folds, and what these give each cell.
+
+    The cells (day, y, x, v, rank) are stored by day, so a run reads only its own.
+    """
+    spark = scenes.sparkSession
+    due = scenes.join(F.broadcast(spark.createDataFrame(runs, "day date, before double")), "day")
+    due = scene_list(sc.with_rank(due.where("before is null or ts > before").select("path", "scene_id", "ts", "day")))
+    obs = scene_observations(inputs, due.select("path", "scene_id", "ts", "rank"), grid).join(due.select("rank", "day"), "rank")
+    path = f"{checkpoint_dir(spark).rstrip('/')}/seen-{uuid.uuid4().hex}"
+    seen = fold.last_certain_ranked(obs, keys=("day", "y", "x"))
+    seen.repartition("day").write.partitionBy("day").parquet(path)
+    return due, spark.read.schema("y int, x int, v tinyint, rank int, day date").parquet(path)
+
+
 def replay(
     spark: SparkSession,
     archive: SceneArchive,
@@ -69,21 +88,28 @@ def replay(
     last, and saves the result; without any it saves nothing. A scene that
     arrives too late is never folded. Each saved state names its run, so a
     repeated call goes on with the first unfinished one. Pixels come from
-    `archive`, of which a run reads the sensing dates of its scenes.
+    `archive`, of which only the sensing dates of scenes still to fold are read,
+    once for all runs.
     """
     days = scenes.groupBy("day").agg(F.count("*").alias("n"), F.max("ts").alias("newest")).orderBy("day").collect()
     finished = {day for day, _, _ in _finished(store)}
+    state = current_state(store, given)
+    ts, due_runs = state.manifest.state_ts, []
     for d in days:
-        state = current_state(store, given)
-        ts = state.manifest.state_ts
         # Scenes of earlier dates were folded or were too old; a finished run has raised the state's time.
-        if d["day"] in finished or (ts is not None and d["newest"] <= ts):
-            continue
-        due = scenes.where((F.col("day") == d["day"]) & sc.time_window(ts, None)).select("path", "scene_id", "ts")
-        r = due.agg(F.count("*").alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last")).first()
-        inputs = SceneInputs(None, archive.pixels(r["first"], r["last"]), lat, lon)
-        record = json.dumps({"day": d["day"].isoformat(), "folded": r["n"]})
-        apply_scenes(spark, inputs, state, sc.with_rank(due), store, grid, record)
+        if d["day"] not in finished and (ts is None or d["newest"] > ts):
+            due_runs.append((d["day"], ts))
+            ts = d["newest"]
+    if due_runs:
+        oldest = scenes.where(sc.time_window(state.manifest.state_ts, None)).agg(F.min("ts")).first()[0]
+        inputs = SceneInputs(None, archive.pixels(oldest, ts), lat, lon)
+        due, seen = _seen_by_run(inputs, scenes, due_runs, grid)
+        folded = {r["day"]: r["count"] for r in due.groupBy("day").count().collect()}
+        for day, _ in due_runs:
+            record = json.dumps({"day": day.isoformat(), "folded": folded[day]})
+            mine = F.col("day") == F.lit(day)
+            r = apply_scenes(spark, inputs, state, due.where(mine), store, grid, record, seen.where(mine))
+            state = StateInput(r.state, r.manifest)
     runs = {day: (folded, m) for day, folded, m in _finished(store)}
     cells, version, ts, rows = _cells(store, given.pixels), 0, given.manifest.state_ts, []
     for d in days:
