@@ -54,3 +54,13 @@ def test_resample_joins_both_axes(spark):
         [(1, x, 1) for x in (0, 1, 2)] + [(2, x, -1) for x in (0, 1, 2)] + [(2, x, 1) for x in (3, 4)]
     )
     assert got == want
+
+
+def test_pixels_are_never_broadcast(spark):
+    axis = spark.createDataFrame([("s", 0, 0), ("s", 1, 1)], "scene_id string, src int, tgt int")
+    pixels = spark.createDataFrame([("s", 0, 0, 1), ("s", 1, 1, -1)], "scene_id string, row int, col int, v tinyint")
+    cells = resample.resample(pixels, axis, axis)
+    assert sorted(map(tuple, cells.collect())) == [("s", 0, 0, 1), ("s", 1, 1, -1)]
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    joined = plan[: plan.index("ShuffledHashJoin")]
+    assert "BroadcastHashJoin" not in joined and "REPARTITION_BY_NUM" in plan
