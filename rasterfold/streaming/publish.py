@@ -1,15 +1,20 @@
 """Publishing from a stream: one GeoJSON file and catalog entry per batch that changed the state.
 
-The catalog version written for batch b is version b + 1. Before publishing,
-the handler looks for that version; a replayed batch (after a restart) finds
-it and publishes nothing, so no batch is ever published twice. The fold of a
-replayed batch is skipped by the batch id in the state manifest.
+The stream only folds its batches; each leaves a state version that names it. Then
+the outlines of all batches not published yet are traced, several at a time, since
+tracing is a long row of small steps that leaves most of a cluster idle.
+
+The catalog version written for batch b is version b + 1, and batches are
+published in order. A restart therefore goes on after the newest catalog version, so no
+batch is ever left out or published twice. The fold of a replayed batch is skipped by
+the batch id in the state manifest.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rasterfold.grid import ALPS_300M, Grid
 from rasterfold.operators.fold import state_change
@@ -17,56 +22,47 @@ from rasterfold.plans import jobs
 from rasterfold.sinks import catalog as cat
 from rasterfold.sinks import geojson
 from rasterfold.sinks.store import StateStore
-from rasterfold.sources.state import Manifest
-from rasterfold.streaming.fold import SceneStreamFold, StaticScenes
-from rasterfold.tables import SCENE_PIXELS
+from rasterfold.sources.state import Manifest, manifest_from_row
+from rasterfold.streaming.fold import StaticScenes, run_scene_stream
 
+#: Batches whose outlines are traced at the same time.
+TRACED_AT_ONCE = 4
 
-class PublishingFold:
-    def __init__(
-        self,
-        spark: SparkSession,
-        fold: SceneStreamFold,
-        first_catalog: DataFrame,
-        catalog_store: cat.CatalogStore,
-        geojson_root: str,
-        base_url: str,
-        grid: Grid = ALPS_300M,
-    ):
-        self.spark = spark
-        self.fold = fold
-        self.first_catalog = first_catalog
-        self.catalog_store = catalog_store
-        self.geojson_root = geojson_root.rstrip("/")
-        self.base_url = base_url
-        self.grid = grid
 
-    def _published(self, version: int) -> bool:
-        v = self.catalog_store.versions()
-        return v is not None and not v.where(F.col("version") == version).isEmpty()
+def publish_batches(
+    spark: SparkSession,
+    store: StateStore,
+    base_state: DataFrame,
+    first_catalog: DataFrame,
+    catalog_store: cat.CatalogStore,
+    geojson_root: str,
+    base_url: str,
+    grid: Grid = ALPS_300M,
+) -> None:
+    """Publish each batch in `store` that changed the state and is not published yet, in order."""
+    saved = store.manifests()
+    batches = [] if saved is None else [manifest_from_row(r) for r in saved.orderBy("version").collect()]
+    top = catalog_store.current_version()
+    pending = [(old, new) for old, new in zip([None, *batches], batches) if new.batch_id + 1 > top]
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store = self.fold.store
-        self.fold(batch, batch_id)
-        after = store.current()
-        if after is None or after.batch_id != batch_id:
-            return
-        if self._published(batch_id + 1):
-            return
-        # A replayed batch finds its own version committed; what counts is the one before it.
-        before = store.before(after.version)
-        old_state = self.fold.base_state if before is None else store.read_pixels(before)
-        new_state = store.read_pixels(after)
+    def outlined(versions: tuple[Manifest | None, Manifest]) -> str | None:
+        """Name of the outline file written for a batch, or None where it changed nothing."""
+        old, new = versions
+        old_state = base_state if old is None else store.read_pixels(old)
+        new_state = store.read_pixels(new)
         if state_change(old_state, new_state).isEmpty():
-            return
-        feats = jobs.outline_job(new_state, self.grid).features()
-        old = self.first_catalog if self.catalog_store.current_version() == 0 else self.catalog_store.read()
-        name = jobs.geojson_name(self.spark, after.state_ts)
+            return None
         # Batches of late scenes share a state time, so each batch has a folder.
-        name = f"batch-{batch_id}/{name}"
-        geojson.write_feature_collection(feats, f"{self.geojson_root}/{name}")
-        entry = cat.new_entries(self.spark, [(after.state_ts, self.base_url + name)])
-        self.catalog_store.write(cat.append(old, entry), batch_id + 1)
+        name = f"batch-{new.batch_id}/{jobs.geojson_name(spark, new.state_ts)}"
+        geojson.write_feature_collection(jobs.outline_job(new_state, grid).features(), f"{geojson_root.rstrip('/')}/{name}")
+        return name
+
+    with ThreadPoolExecutor(TRACED_AT_ONCE) as pool:
+        for (_, new), name in zip(pending, pool.map(outlined, pending)):
+            if name is not None:
+                old = first_catalog if catalog_store.current_version() == 0 else catalog_store.read()
+                entry = cat.new_entries(spark, [(new.state_ts, base_url + name)])
+                catalog_store.write(cat.append(old, entry), new.batch_id + 1)
 
 
 def run_publishing_stream(
@@ -83,18 +79,11 @@ def run_publishing_stream(
     checkpoint_location: str,
     grid: Grid = ALPS_300M,
     files_per_trigger: int | None = None,
-) -> PublishingFold:
-    reader = spark.readStream.schema(SCENE_PIXELS)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    folder = SceneStreamFold(spark, static, base_state, base_manifest, StateStore(spark, store_root), grid, "merge")
-    handler = PublishingFold(spark, folder, first_catalog, catalog_store, geojson_root, base_url, grid)
-    q = (
-        reader.parquet(source)
-        .writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint_location)
-        .trigger(availableNow=True)
-        .start()
+) -> StateStore:
+    """Fold every scene pixel file available under `source`, then publish the batches."""
+    store = run_scene_stream(
+        spark, source, static, base_state, base_manifest, store_root, checkpoint_location, grid,
+        files_per_trigger=files_per_trigger,
     )
-    q.awaitTermination()
-    return handler
+    publish_batches(spark, store, base_state, first_catalog, catalog_store, geojson_root, base_url, grid)
+    return store

@@ -9,8 +9,11 @@ from rasterfold.grid import ALPS_300M
 from rasterfold.plans import jobs
 from rasterfold.sinks.catalog import CatalogStore, new_entries
 from rasterfold.sinks.document import write_document
+from rasterfold.sinks.store import StateStore
 from rasterfold.sources.state import Manifest, blank_state
+from rasterfold.streaming import publish as sp
 from test_streaming import build
+from tiny import GRID
 
 G = ALPS_300M
 URL = "https://maps.example.invalid/"
@@ -102,3 +105,22 @@ def test_each_dry_run_has_its_own_folder(spark, small_dir):
     assert first == second
     folder = session.lasting_dir(spark, "publish", small_dir)
     assert sorted(os.listdir(folder)) == ["dry-run-1", "dry-run-2"]
+
+
+def test_batches_left_by_a_stream_are_published_together(spark, tmp_path):
+    store, live = StateStore(spark, f"{tmp_path}/state"), CatalogStore(spark, f"{tmp_path}/catalog")
+    blank = blank_state(spark, GRID)
+
+    def publish():
+        sp.publish_batches(spark, store, blank, entries(spark, 2), live, f"{tmp_path}/web", URL, GRID)
+        return sorted((r["id"], r["url"].removeprefix(URL).split("/")[0]) for r in live.read().collect())
+
+    # The second of the made-up batches leaves the raster as it is.
+    for batch, snow in enumerate(("x < 2", "x < 2", "x < 4", "x = 7")):
+        pixels = blank.selectExpr("y", "x", f"cast(if({snow}, 1, -1) as tinyint) v")
+        store.write_version(pixels, GRID.grid_id, GRID.nx, GRID.ny, 0.0, batch, batch_id=batch)
+        if batch == 2:
+            assert publish()[2:] == [(3, "batch-0"), (4, "batch-2")]
+    for _ in range(2):
+        assert publish()[2:] == [(3, "batch-0"), (4, "batch-2"), (5, "batch-3")]
+    assert live.current_version() == 4
