@@ -60,7 +60,8 @@ def _seen_by_run(
 ) -> tuple[DataFrame, DataFrame]:
     """For runs given as (day, state time before it): the scenes that each folds, and what these give each cell.
 
-    The cells (day, y, x, v, rank) are stored by day, so a run reads only its own.
+    The cells (day, y, x, v, rank) are stored by day, so a run reads only its own. Their
+    partitions have a set number: by size Spark would merge many days into one task.
     """
     spark = scenes.sparkSession
     due = scenes.join(F.broadcast(spark.createDataFrame(runs, "day date, before double")), "day")
@@ -68,7 +69,8 @@ def _seen_by_run(
     obs = scene_observations(inputs, due.select("path", "scene_id", "ts", "rank"), grid).join(due.select("rank", "day"), "rank")
     path = f"{checkpoint_dir(spark).rstrip('/')}/seen-{uuid.uuid4().hex}"
     seen = fold.last_certain_ranked(obs, keys=("day", "y", "x"))
-    seen.repartition("day").write.partitionBy("day").parquet(path)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    seen.repartition(parts, "day").write.partitionBy("day").parquet(path)
     return due, spark.read.schema("y int, x int, v tinyint, rank int, day date").parquet(path)
 
 

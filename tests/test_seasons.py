@@ -85,3 +85,11 @@ def test_archive_grows_only_and_prunes(spark, tmp_path):
     one = jobs.fold_archived(spark, archive, inputs.lat, inputs.lon, given, None, GRID, "20200103")
     two = jobs.fold_job(spark, inputs, given, None, GRID, "20200103")
     assert one.applied == two.applied == 2 and drawn(one.state) == drawn(two.state)
+
+
+def test_known_cells_are_laid_over_the_state_as_they_are(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "scene_list", None)  # the scenes are listed already
+    chosen = spark.createDataFrame([("a.nc", "a", 1.0, 1)], "path string, scene_id string, ts double, rank int")
+    seen = spark.createDataFrame([(0, 0, 1), (0, 2, -1)], "y int, x int, v tinyint")
+    r = jobs.apply_scenes(spark, None, blank(spark), chosen, None, GRID, seen=seen)
+    assert (r.applied, r.manifest.state_ts, drawn(r.state)[0]) == (1, 1.0, "#?.?????")
