@@ -228,13 +228,14 @@ def scene_archive(spark: SparkSession, root: str) -> DataFrame:
     return _archived(t, _valid(t)).by_day()
 
 
-def _replayed(t: Tables) -> tuple[DataFrame, DataFrame, StateStore]:
-    """(runs, scenes, store) of the season's daily runs."""
+def _replayed(t: Tables, seen_path: str | None = None) -> tuple[DataFrame, DataFrame, jobs.StateInput, StateStore]:
+    """(runs, scenes, given state, store) of the season's daily runs."""
     scenes = seasons.arrived_scenes(_inputs(t))
     store = StateStore(t.spark, session.job_dir(t.spark, "season", t.root) + "/state")
     archive = _archived(t, scenes.select("path", "scene_id", "ts"))
-    runs = seasons.replay(t.spark, archive, t.scene_axis_lat, t.scene_axis_lon, scenes, _state(t), store, GRID)
-    return runs, scenes, store
+    given = _state(t)
+    runs = seasons.replay(t.spark, archive, t.scene_axis_lat, t.scene_axis_lon, scenes, given, store, GRID, seen_path)
+    return runs, scenes, given, store
 
 
 def season_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -245,9 +246,11 @@ def season_replay(spark: SparkSession, root: str) -> DataFrame:
 def late_scene_repair(spark: SparkSession, root: str) -> DataFrame:
     """The scenes that daily runs missed, the cells they should have decided, and a saved state with both set right."""
     t = _open(spark, root)
-    _, scenes, store = _replayed(t)
+    seen_path = session.new_run_dir(spark, "seen")
+    _, scenes, given, store = _replayed(t, seen_path)
     repaired = StateStore(spark, session.new_run_dir(spark, "repaired"))
-    return seasons.repair(spark, _inputs(t), scenes, _state(t), store, repaired, GRID)
+    seen = seasons.read_seen(spark, seen_path)
+    return seasons.repair(spark, _inputs(t), scenes, given, store, repaired, GRID, seen)
 
 
 def state_value_histogram(spark: SparkSession, root: str) -> DataFrame:

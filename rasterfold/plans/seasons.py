@@ -11,7 +11,7 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rasterfold.grid import ALPS_300M, Grid
@@ -55,23 +55,33 @@ def _cells(store: StateStore, given: DataFrame) -> dict[int, tuple]:
     return {r[0]: tuple(r[1:]) for r in counts.collect()}
 
 
-def _seen_by_run(
-    inputs: SceneInputs, scenes: DataFrame, runs: list[tuple[dt.date, float | None]], grid: Grid
-) -> tuple[DataFrame, DataFrame]:
-    """For runs given as (day, state time before it): the scenes that each folds, and what these give each cell.
+def read_seen(spark: SparkSession, path: str) -> DataFrame:
+    """What scenes give each cell, as `replay` stored it: y, x, v, rank, and the day of the run that folds them or null."""
+    return spark.read.schema("y int, x int, v tinyint, rank int, day date").parquet(path)
 
-    The cells (day, y, x, v, rank) are stored by day, so a run reads only its own. Their
-    partitions have a set number: by size Spark would merge many days into one task.
+
+def _store_seen(
+    archive: SceneArchive, lat: DataFrame, lon: DataFrame, scenes: DataFrame, runs: list[tuple[dt.date, float | None]],
+    others: Column, grid: Grid, path: str,
+) -> DataFrame:
+    """For runs given as (day, state time before it): the scenes that each folds. What these give each cell is stored.
+
+    So is what other scenes give for which `others` holds; their day is null. The
+    cells are stored by day, so a run reads only its own. Their partitions have
+    a set number: by size Spark would merge many days into one task.
     """
     spark = scenes.sparkSession
-    due = scenes.join(F.broadcast(spark.createDataFrame(runs, "day date, before double")), "day")
-    due = scene_list(sc.with_rank(due.where("before is null or ts > before").select("path", "scene_id", "ts", "day")))
-    obs = scene_observations(inputs, due.select("path", "scene_id", "ts", "rank"), grid).join(due.select("rank", "day"), "rank")
-    path = f"{checkpoint_dir(spark).rstrip('/')}/seen-{uuid.uuid4().hex}"
+    planned = F.broadcast(spark.createDataFrame([(*r, True) for r in runs], "day date, before double, due boolean"))
+    due = F.col("due") & (F.col("before").isNull() | (F.col("ts") > F.col("before")))
+    ranked = sc.with_rank(scenes).join(planned, "day", "left").withColumn("day", F.when(due, F.col("day")))
+    found = scene_list(ranked.where(F.col("day").isNotNull() | others).select("path", "scene_id", "ts", "rank", "day"))
+    stored = archive.scenes().join(found, "scene_id", "left_semi").agg(F.min("ts"), F.max("ts")).first()
+    inputs = SceneInputs(None, archive.pixels(*stored), lat, lon)
+    obs = scene_observations(inputs, found.select("path", "scene_id", "ts", "rank"), grid).join(found.select("rank", "day"), "rank")
     seen = fold.last_certain_ranked(obs, keys=("day", "y", "x"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     seen.repartition(parts, "day").write.partitionBy("day").parquet(path)
-    return due, spark.read.schema("y int, x int, v tinyint, rank int, day date").parquet(path)
+    return found
 
 
 def replay(
@@ -83,6 +93,7 @@ def replay(
     given: StateInput,
     store: StateStore,
     grid: Grid = ALPS_300M,
+    seen_path: str | None = None,
 ) -> DataFrame:
     """One run for each date on which a scene of `scenes` (see arrived_scenes) arrived, in order; one row per run.
 
@@ -92,6 +103,10 @@ def replay(
     repeated call goes on with the first unfinished one. Pixels come from
     `archive`, of which only the sensing dates of scenes still to fold are read,
     once for all runs.
+
+    With `seen_path`, a new folder, the scenes that no run folds are read too if they
+    are newer than the given state. What all these scenes give each cell is left there
+    for `repair` (see read_seen).
     """
     days = scenes.groupBy("day").agg(F.count("*").alias("n"), F.max("ts").alias("newest")).orderBy("day").collect()
     finished = {day for day, _, _ in _finished(store)}
@@ -102,15 +117,16 @@ def replay(
         if d["day"] not in finished and (ts is None or d["newest"] > ts):
             due_runs.append((d["day"], ts))
             ts = d["newest"]
-    if due_runs:
-        oldest = scenes.where(sc.time_window(state.manifest.state_ts, None)).agg(F.min("ts")).first()[0]
-        inputs = SceneInputs(None, archive.pixels(oldest, ts), lat, lon)
-        due, seen = _seen_by_run(inputs, scenes, due_runs, grid)
+    if due_runs or seen_path is not None:
+        others = F.lit(False) if seen_path is None else sc.time_window(given.manifest.state_ts, None)
+        path = seen_path or f"{checkpoint_dir(spark).rstrip('/')}/seen-{uuid.uuid4().hex}"
+        due = _store_seen(archive, lat, lon, scenes, due_runs, others, grid, path)
+        seen = read_seen(spark, path)
         folded = {r["day"]: r["count"] for r in due.groupBy("day").count().collect()}
         for day, _ in due_runs:
             record = json.dumps({"day": day.isoformat(), "folded": folded[day]})
             mine = F.col("day") == F.lit(day)
-            r = apply_scenes(spark, inputs, state, due.where(mine), store, grid, record, seen.where(mine))
+            r = apply_scenes(spark, None, state, due.where(mine), store, grid, record, seen.where(mine))
             state = StateInput(r.state, r.manifest)
     runs = {day: (folded, m) for day, folded, m in _finished(store)}
     cells, version, ts, rows = _cells(store, given.pixels), 0, given.manifest.state_ts, []
@@ -125,16 +141,18 @@ def replay(
 
 def repair(
     spark: SparkSession, inputs: SceneInputs, scenes: DataFrame, given: StateInput, replayed: StateStore, repaired: StateStore,
-    grid: Grid = ALPS_300M,
+    grid: Grid = ALPS_300M, seen: DataFrame | None = None,
 ) -> DataFrame:
     """What each scene newer than the given state decides, and the cells that `replayed` runs got wrong without it.
 
-    The corrected state is saved in `repaired`. Returns path, scene_id, ts,
+    The corrected state is saved in `repaired`. `seen` has what the scenes give
+    each cell (see read_seen), if known already. Returns path, scene_id, ts,
     arrived, missed (no run folded it), deciding_cells and repaired_cells.
     """
-    new = scene_list(sc.with_rank(scenes.where(sc.time_window(given.manifest.state_ts, None))))
-    obs = scene_observations(inputs, new.select("path", "scene_id", "ts", "rank"), grid)
-    last = fold.last_certain_ranked(obs).checkpoint(eager=True)
+    new = scene_list(sc.with_rank(scenes).where(sc.time_window(given.manifest.state_ts, None)))
+    if seen is None:
+        seen = scene_observations(inputs, new.select("path", "scene_id", "ts", "rank"), grid)
+    last = fold.last_certain_ranked(seen.join(new, "rank", "left_semi")).checkpoint(eager=True)
     left = current_state(replayed, given)
     if repaired.current() is None and not new.isEmpty():
         ts = new.agg(F.max("ts")).first()[0]

@@ -63,6 +63,29 @@ def test_runs_continue_and_late_scenes_are_repaired(spark, tmp_path, monkeypatch
     assert drawn(whole.state) == drawn(fixed.read_pixels(fixed.current()))
 
 
+def test_repair_resamples_no_scene_again(spark, tmp_path, monkeypatch):
+    inputs, given = scenes(spark, LISTED), blank(spark, 1577872800.0)  # as old as the first scene
+    archive = SceneArchive(spark, f"{tmp_path}/archive")
+    listed = seasons.arrived_scenes(inputs)
+    archive.add(listed.select("path", "scene_id", "ts"), inputs.pixels)
+    store = StateStore(spark, f"{tmp_path}/state")
+
+    def repaired(folder, seen=None):
+        fixed = StateStore(spark, f"{tmp_path}/{folder}")
+        rows = seasons.repair(spark, inputs, listed, given, store, fixed, GRID, seen).collect()
+        return sorted(map(tuple, rows)), drawn(fixed.read_pixels(fixed.current()))
+
+    # The second time all runs are finished; what their scenes see is still left for the repair.
+    for n in range(2):
+        seasons.replay(spark, archive, inputs.lat, inputs.lon, listed, given, store, GRID, f"{tmp_path}/seen-{n}")
+    assert store.current().version == 2
+    wanted = repaired("resampled")
+    assert [r[4:] for r in wanted[0]] == [(True, 3, 3), (False, 4, 0), (False, 1, 0)]
+    monkeypatch.setattr(seasons, "scene_observations", None)
+    for n in range(2):
+        assert repaired(f"known-{n}", seasons.read_seen(spark, f"{tmp_path}/seen-{n}")) == wanted
+
+
 def test_archive_grows_only_and_prunes(spark, tmp_path):
     inputs = scenes(spark, LISTED)
     archive = SceneArchive(spark, str(tmp_path))
