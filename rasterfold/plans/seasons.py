@@ -11,7 +11,7 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rasterfold.grid import ALPS_300M, Grid
@@ -21,7 +21,7 @@ from rasterfold.session import checkpoint_dir
 from rasterfold.sinks.store import StateStore
 from rasterfold.sources import scenes as sc
 from rasterfold.sources.archive import SceneArchive
-from rasterfold.sources.state import manifest_from_row
+from rasterfold.sources.state import Manifest, cell_counts, manifest_from_row
 
 RUNS = (
     "day date, arrived bigint, folded bigint, version bigint, state_ts double, "
@@ -35,7 +35,7 @@ def arrived_scenes(inputs: SceneInputs) -> DataFrame:
     return scene_list(valid.join(sc.first_listing(inputs.files), "path").withColumn("day", F.to_date("arrived")))
 
 
-def _finished(store: StateStore) -> list[tuple[dt.date, int, object]]:
+def _finished(store: StateStore) -> list[tuple[dt.date, int, Manifest]]:
     """(day, scenes folded, manifest) of each run that saved a state, in order."""
     saved = store.manifests()
     rows = [] if saved is None else saved.orderBy("version").collect()
@@ -46,12 +46,12 @@ def _finished(store: StateStore) -> list[tuple[dt.date, int, object]]:
     return out
 
 
-def _cells(store: StateStore, given: DataFrame) -> dict[int, tuple]:
-    """Snow, no-snow and unknown cells of each saved version; version 0 is the given state."""
+def _cells(store: StateStore, given: DataFrame, saved: list[Manifest]) -> dict[int, tuple]:
+    """Snow, no-snow and unknown cells of each of the `saved` versions; version 0 is the given state."""
     states = given.select(F.lit(0).alias("version"), "v")
-    for _, _, m in _finished(store):
+    for m in saved:
         states = states.unionByName(store.read_pixels(m).select(F.lit(m.version).alias("version"), "v"))
-    counts = states.groupBy("version").agg(*[F.count_if(F.col("v") == v) for v in (1, -1, 0)])
+    counts = states.groupBy("version").agg(*cell_counts())
     return {r[0]: tuple(r[1:]) for r in counts.collect()}
 
 
@@ -109,12 +109,13 @@ def replay(
     for `repair` (see read_seen).
     """
     days = scenes.groupBy("day").agg(F.count("*").alias("n"), F.max("ts").alias("newest")).orderBy("day").collect()
-    finished = {day for day, _, _ in _finished(store)}
+    runs = {day: (folded, m) for day, folded, m in _finished(store)}
+    cells = _cells(store, given.pixels, [m for _, m in runs.values()])
     state = current_state(store, given)
     ts, due_runs = state.manifest.state_ts, []
     for d in days:
         # Scenes of earlier dates were folded or were too old; a finished run has raised the state's time.
-        if d["day"] not in finished and (ts is None or d["newest"] > ts):
+        if d["day"] not in runs and (ts is None or d["newest"] > ts):
             due_runs.append((d["day"], ts))
             ts = d["newest"]
     if due_runs or seen_path is not None:
@@ -126,10 +127,12 @@ def replay(
         for day, _ in due_runs:
             record = json.dumps({"day": day.isoformat(), "folded": folded[day]})
             mine = F.col("day") == F.lit(day)
-            r = apply_scenes(spark, None, state, due.where(mine), store, grid, record, seen.where(mine))
+            counts = Observation()
+            r = apply_scenes(spark, None, state, due.where(mine), store, grid, record, seen.where(mine), counts)
             state = StateInput(r.state, r.manifest)
-    runs = {day: (folded, m) for day, folded, m in _finished(store)}
-    cells, version, ts, rows = _cells(store, given.pixels), 0, given.manifest.state_ts, []
+            runs[day] = folded[day], r.manifest
+            cells[r.manifest.version] = tuple(counts.get[c] for c in ("snow_cells", "nosnow_cells", "unknown_cells"))
+    version, ts, rows = 0, given.manifest.state_ts, []
     for d in days:
         folded = 0
         if d["day"] in runs:

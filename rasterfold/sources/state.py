@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rasterfold.grid import Grid
@@ -132,5 +132,11 @@ def distinct_values(state: DataFrame) -> DataFrame:
     return state.select("v").distinct().select("v", F.col("v").isin(-1, 0, 1).alias("in_domain"))
 
 
+def cell_counts() -> list[Column]:
+    """Aggregates over a state: its snow, no-snow and unknown cells."""
+    names = {1: "snow_cells", -1: "nosnow_cells", 0: "unknown_cells"}
+    return [F.count_if(F.col("v") == v).alias(name) for v, name in names.items()]
+
+
 def value_histogram(state: DataFrame) -> DataFrame:
     return state.groupBy("v").agg(F.count("*").alias("n"))

@@ -63,6 +63,19 @@ def test_runs_continue_and_late_scenes_are_repaired(spark, tmp_path, monkeypatch
     assert drawn(whole.state) == drawn(fixed.read_pixels(fixed.current()))
 
 
+def test_a_saved_state_is_read_by_the_next_run_only(spark, tmp_path, monkeypatch):
+    inputs, given = scenes(spark, LISTED), blank(spark)
+    archive = SceneArchive(spark, f"{tmp_path}/archive")
+    listed = seasons.arrived_scenes(inputs)
+    archive.add(listed.select("path", "scene_id", "ts"), inputs.pixels)
+    store, opened = StateStore(spark, f"{tmp_path}/state"), []
+    read = store.read_pixels
+    monkeypatch.setattr(store, "read_pixels", lambda m: opened.append(m.version) or read(m))
+    rows = seasons.replay(spark, archive, inputs.lat, inputs.lon, listed, given, store, GRID).collect()
+    assert opened == [1, 2, 3]
+    assert sorted(tuple(r[5:]) for r in rows) == [(0, 4, 44), (0, 4, 44), (0, 5, 43), (4, 0, 44)]
+
+
 def test_repair_resamples_no_scene_again(spark, tmp_path, monkeypatch):
     inputs, given = scenes(spark, LISTED), blank(spark, 1577872800.0)  # as old as the first scene
     archive = SceneArchive(spark, f"{tmp_path}/archive")
