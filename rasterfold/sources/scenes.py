classify_scene_pixels: copies of a pixel are found by a sort in small partitions

Symptom: On large pixel tables classify_scene_pixels spilled to disk, before and after its shuffle.
Evidence: Both sides of the shuffle kept a hash table of all pixels of a task, and Spark merged the well-compressed partitions into 18 tasks of up to 1083 MB; 65 million pixels (0.56 GB) with a 2 GB heap spilled 1155 MB to disk.
Fix: Pixels go unaggregated into spark.sql.shuffle.partitions partitions by scene and row, where a sort finds the copies, as for resampling.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 795 -> 520 s, shuffle 1.62 -> 1.02 GB, spill 2.18 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 940 -> 117 MB; at 6 GB of input CPU 3050 -> 2290 s, shuffle 9.72 -> 6.11 GB, spill 5.78 -> 0.00 GB, read 6.67 -> 6.67 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 1040 -> 604 MB; with hot keys, at 1 GB of input CPU 834 -> 454 s, shuffle 1.62 -> 1.02 GB, spill 2.18 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 940 -> 117 MB.

@@ -244,6 +244,8 @@ def classify_pixels(pixels: DataFrame, dedupe: bool = True, nan_is_null: bool =
 
     Repeated deliveries are exact copies; `dedupe` keeps one. Callers whose later
     aggregation is insensitive to copies (last-value folds) can skip that shuffle.
+    Its partitions have a set number: pixels are so well compressed that by size
+    Spark would merge partitions until a task held tens of millions.
     """
     p = scene_band_columns(pixels)
     v = classify_bands(
@@ -256,7 +258,8 @@ def classify_pixels(pixels: DataFrame, dedupe: bool = True, nan_is_null: bool =
     )
     out = p.select("scene_id", "row", "col", v.alias("v"))
     if dedupe:
-        out = out.dropDuplicates(["scene_id", "row", "col"])
+        parts = int(pixels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = first_copies(out.repartition(parts, "scene_id", "row"), "row", "scene_id", "col")
     return out
 
 

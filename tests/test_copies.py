@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from rasterfold.functions.copies import first_copies
 from rasterfold.operators.resample import with_targets
+from rasterfold.sources.scenes import classify_pixels
 
 
 def test_copies_meet_in_the_shuffle_of_their_row(spark, capsys):
@@ -24,3 +25,20 @@ def test_pixels_meet_their_axes_by_bands_of_rows(spark, capsys):
     assert "hashpartitioning(scene_id" in (plan := capsys.readouterr().out) and "_band" in plan.split("hashpartitioning(scene_id")[1]
     got = served.selectExpr("row", "col", "y_to.lo", "y_to.hi", "x_to.lo", "x_to.hi").collect()
     assert sorted(map(tuple, got)) == [(r, c, r, r, c, c) for r in range(200) for c in range(3)]
+
+
+def test_classified_pixels_count_once_in_a_set_number_of_partitions(spark):
+    # Made-up pixels: copies, a scene without a name and a pixel without a column.
+    rows = [("a", 0, 0, 2.0), ("a", 0, 0, 2.0), ("a", 0, 1, None), ("b", 0, 0, 0.0), (None, 0, 0, 2.0), (None, 0, 0, 2.0), ("a", 1, None, 2.0), ("a", 1, None, 2.0)]
+    pixels = spark.createDataFrame(
+        [(s, r, c, 0.0, snow, 0.1) for s, r, c, snow in rows],
+        "scene_id string, row int, col int, idepix_cloud double, idepix_snow_ice double, red double",
+    )
+    once = classify_pixels(pixels)
+    assert once.columns == ["scene_id", "row", "col", "v"]
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(
+        [("a", 0, 0, 1), ("a", 0, 1, -1), ("b", 0, 0, -1), (None, 0, 0, 1), ("a", 1, None, 1)], key=str
+    )
+    assert once.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert "HashAggregate" not in once._jdf.queryExecution().executedPlan().toString()
+    assert classify_pixels(pixels.limit(0)).count() == 0
